@@ -118,18 +118,34 @@ def nearest_join(points: DataFrame, places: DataFrame, point_xy: tuple[str, str]
     return out.withColumnsRenamed({"_x": px, "_y": py, "_pid": place_id}).select(px, py, place_id, *cols, "distance")
 
 
-def asof_neighbours(df: DataFrame, by: list[str], ts: str, id_col: str) -> DataFrame:
+def asof_neighbours(df: DataFrame, by: list[str], ts: str, id_col: str,
+                    rows_per_bucket: int | None = None) -> DataFrame:
     """Per row, the id of the group's latest strictly earlier and earliest strictly later row.
 
     Earlier ties on time go to the larger id, later ties to the smaller id. ``same_time``
-    flags another row of the group at exactly the same time. Works on the distinct
-    times per group: the window carries one row per (group, time) with the extreme ids.
+    flags another row of the group at exactly the same time.
+
+    The window runs over distinct (group, time) rows. So that one hot group cannot land
+    in one task, times are also cut into global range buckets: neighbours are found
+    inside each (group, bucket), and the rows at bucket edges take the tail or head of
+    the adjacent non-empty bucket from a small per-(group, bucket) summary.
     """
+    from factmine.operators.ordering import ROWS_PER_BUCKET, join_null_safe, range_buckets
     times = df.groupBy(*by, ts).agg(F.max(id_col).alias("_last_id"), F.min(id_col).alias("_first_id"),
                                     F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*by).orderBy(ts)
-    times = times.withColumn("prev_id", F.lag("_last_id").over(w)).withColumn("next_id", F.lead("_first_id").over(w))
-    return df.join(times.select(*by, ts, "prev_id", "next_id", (F.col("_n") > 1).alias("same_time")), by + [ts])
+    times = times.withColumn("_t", F.unix_micros(F.col(ts).cast("timestamp")))
+    times, _ = range_buckets(times, "_t", rows_per_bucket or ROWS_PER_BUCKET)
+    w = Window.partitionBy(*by, "_bucket").orderBy("_t")
+    times = times.withColumn("_prev", F.lag("_last_id").over(w)).withColumn("_next", F.lead("_first_id").over(w))
+    edges = times.groupBy(*by, "_bucket").agg(F.max_by("_last_id", "_t").alias("_tail"),
+                                               F.min_by("_first_id", "_t").alias("_head"))
+    wb = Window.partitionBy(*by).orderBy("_bucket")
+    edges = edges.select(*by, "_bucket", F.lag("_tail").over(wb).alias("_ptail"),
+                         F.lead("_head").over(wb).alias("_nhead"))
+    times = join_null_safe(times, edges, by + ["_bucket"], "left")
+    times = times.select(*by, ts, F.coalesce("_prev", "_ptail").alias("prev_id"),
+                         F.coalesce("_next", "_nhead").alias("next_id"), (F.col("_n") > 1).alias("same_time"))
+    return join_null_safe(df, times, by + [ts])
 
 
 def keyed_merge(base: DataFrame, updates: DataFrame, key: str, overwrite: bool) -> DataFrame:

@@ -22,6 +22,13 @@ def _as_cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``cols`` treating null as equal to null; keeps one copy of each key column."""
+    side = right.select(*[F.col(c).alias(f"_ns_{c}") for c in cols], *[c for c in right.columns if c not in cols])
+    cond = [left[c].eqNullSafe(F.col(f"_ns_{c}")) for c in cols]
+    return left.join(side, cond, how).drop(*[f"_ns_{c}" for c in cols])
+
+
 def range_buckets(df: DataFrame, lead: str, rows_per_bucket: int = ROWS_PER_BUCKET,
                   out: str = "_bucket") -> tuple[DataFrame, int]:
     """Add a bucket number that is monotone in ``lead`` (numeric, non-null).
@@ -107,11 +114,11 @@ def skyline(df: DataFrame, x: str, y: str, by: list[str] | None = None, strict:
     per_x = pts.groupBy(*by, x).agg(F.max(y).alias("_ymax"))
     larger_x = Window.partitionBy(*by).orderBy(F.col(x).desc()).rowsBetween(Window.unboundedPreceding, -1)
     per_x = per_x.withColumn("_best_after", F.max("_ymax").over(larger_x))
+    joined = join_null_safe(pts, per_x, by + [x])
     if strict:
-        keep = pts.join(per_x, by + [x]).where(
-            F.col("_best_after").isNull() | (F.col(y) >= F.col("_best_after")))
+        keep = joined.where(F.col("_best_after").isNull() | (F.col(y) >= F.col("_best_after")))
     else:
-        keep = pts.join(per_x, by + [x]).where(
+        keep = joined.where(
             (F.col(y) == F.col("_ymax"))
             & (F.col("_best_after").isNull() | (F.col(y) > F.col("_best_after"))))
     return keep.drop("_ymax", "_best_after")
@@ -129,7 +136,7 @@ def average_rank(df: DataFrame, value: str, by: list[str] | None = None, out: st
     before = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_below", F.coalesce(F.sum("_ties").over(before), F.lit(0)))
     counts = counts.withColumn(out, F.col("_below") + (F.col("_ties") + 1) / 2.0)
-    return rows.join(counts.select(*by, value, out), by + [value])
+    return join_null_safe(rows, counts.select(*by, value, out), by + [value])
 
 
 def allocate_budget(df: DataFrame, value: str, weight: str, capacity: float, by: list[str] | None = None,
