@@ -124,18 +124,45 @@ def skyline(df: DataFrame, x: str, y: str, by: list[str] | None = None, strict:
     return keep.drop("_ymax", "_best_after")
 
 
+def running_sums(df: DataFrame, by: list[str], order: str, cols: list[str], prefix: str = "cum_",
+                 descending: bool = False, inclusive: bool = True,
+                 rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Per group, running sums of ``cols`` in the order of ``order`` (unique within a group).
+
+    ``inclusive`` sums up to and including the row, else strictly before it. Rows are cut
+    into global range buckets of ``order``, summed inside each (group, bucket) and shifted
+    by the totals of the group's earlier buckets, so a hot group spreads over many tasks.
+    """
+    sign = -1.0 if descending else 1.0
+    staged = df.withColumn("_lead", F.col(order).cast("double") * F.lit(sign))
+    bucketed, buckets = range_buckets(staged, "_lead", rows_per_bucket)
+    frame = Window.partitionBy(*by, "_bucket").orderBy("_lead").rowsBetween(
+        Window.unboundedPreceding, 0 if inclusive else -1)
+    for c in cols:
+        bucketed = bucketed.withColumn(f"{prefix}{c}", F.coalesce(F.sum(c).over(frame), F.lit(0)))
+    if buckets == 1:
+        return bucketed.drop("_bucket", "_lead")
+    totals = bucketed.groupBy(*by, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, "_bucket", *[F.coalesce(F.sum(f"_t_{c}").over(earlier), F.lit(0)).alias(f"_o_{c}")
+                                               for c in cols])
+    joined = join_null_safe(bucketed, offsets, by + ["_bucket"], "left")
+    for c in cols:
+        joined = joined.withColumn(f"{prefix}{c}", F.col(f"{prefix}{c}") + F.col(f"_o_{c}")).drop(f"_o_{c}")
+    return joined.drop("_bucket", "_lead")
+
+
 def average_rank(df: DataFrame, value: str, by: list[str] | None = None, out: str = "rank") -> DataFrame:
     """1-based ascending rank; tied values share the mean of the positions they span.
 
-    rank = (rows with a smaller value) + (rows with an equal value + 1) / 2. Counting per
-    distinct value keeps the window on a table of distinct values per group.
+    rank = (rows with a smaller value) + (rows with an equal value + 1) / 2, from running
+    counts over the distinct values of each group.
     """
     by = by or []
     rows = df.where(F.col(value).isNotNull())
     counts = rows.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_ties"))
-    before = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_below", F.coalesce(F.sum("_ties").over(before), F.lit(0)))
-    counts = counts.withColumn(out, F.col("_below") + (F.col("_ties") + 1) / 2.0)
+    counts = running_sums(counts, by, value, ["_ties"], prefix="_below", inclusive=False)
+    counts = counts.withColumn(out, F.col("_below_ties") + (F.col("_ties") + 1) / 2.0)
     return join_null_safe(rows, counts.select(*by, value, out), by + [value])
 
 
