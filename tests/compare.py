@@ -50,13 +50,30 @@ def rows_of(frame: pd.DataFrame, cols: list[str], digits: int) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def assert_same(result, sql: str, folder: str, digits: int = 9) -> None:
-    """The Spark DataFrame ``result`` holds the same multiset of rows as ``sql``."""
+def _close(a, b, tol):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(result, sql: str, folder: str, digits: int = 6, tol: float = 1e-9) -> None:
+    """The Spark DataFrame ``result`` holds the same multiset of rows as ``sql``.
+
+    Rows are paired after sorting on values rounded to ``digits``; floats then have to
+    agree within ``tol``.
+    """
     got = result.toPandas()
     want = duck(sql, folder)
     cols = list(got.columns)
     assert sorted(cols) == sorted(want.columns), (cols, list(want.columns))
-    g, w = rows_of(got, cols, digits), rows_of(want, cols, digits)
+    g, w = rows_of(got, cols, 15), rows_of(want, cols, 15)
     assert len(g) == len(w), f"{len(g)} rows, expected {len(w)}"
-    bad = [(a, b) for a, b in zip(g, w) if a != b]
+
+    def key(r):
+        return tuple((x is None, str(_norm(x, digits) if not isinstance(x, str) else x)) for x in r)
+
+    g, w = sorted(g, key=key), sorted(w, key=key)
+    bad = [(a, b) for a, b in zip(g, w) if not _close(a, b, tol)]
     assert not bad, f"{len(bad)} differing rows, first: {bad[:3]}"
