@@ -31,14 +31,16 @@ WORKFLOW_STRUCTURE = "WITH RECURSIVE " + _EDGES.format(where="WHERE x.kind <> 'm
 src AS (SELECT graph_id, node_id FROM process_nodes p WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.dst = p.node_id)),
 snk AS (SELECT graph_id, node_id FROM process_nodes p WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.src = p.node_id)),
 fwd(node_id) AS (SELECT node_id FROM src UNION SELECT e.dst FROM fwd JOIN e ON e.src = fwd.node_id),
-bwd(node_id) AS (SELECT node_id FROM snk UNION SELECT e.src FROM bwd JOIN e ON e.dst = bwd.node_id)
-SELECT p.graph_id,
-  (SELECT count(*) FROM src WHERE src.graph_id = p.graph_id) AS sources,
-  (SELECT count(*) FROM snk WHERE snk.graph_id = p.graph_id) AS sinks,
-  count(*) AS nodes,
-  count(*) FILTER (WHERE p.node_id IN (SELECT node_id FROM fwd) AND p.node_id IN (SELECT node_id FROM bwd)) AS on_path,
-  sources = 1 AND sinks = 1 AND on_path = nodes AS well_formed
-FROM process_nodes p GROUP BY p.graph_id
+bwd(node_id) AS (SELECT node_id FROM snk UNION SELECT e.src FROM bwd JOIN e ON e.dst = bwd.node_id),
+per AS (
+  SELECT p.graph_id,
+    count(*) FILTER (WHERE p.node_id IN (SELECT node_id FROM src)) AS sources,
+    count(*) FILTER (WHERE p.node_id IN (SELECT node_id FROM snk)) AS sinks,
+    count(*) AS nodes,
+    count(*) FILTER (WHERE p.node_id IN (SELECT node_id FROM fwd) AND p.node_id IN (SELECT node_id FROM bwd)) AS on_path
+  FROM process_nodes p GROUP BY p.graph_id
+)
+SELECT graph_id, sources, sinks, nodes, on_path, sources = 1 AND sinks = 1 AND on_path = nodes AS well_formed FROM per
 """
 
 REACHABLE_FROM_START = "WITH RECURSIVE " + _EDGES.format(where="") + """,

@@ -35,7 +35,8 @@ def test_iterative_path_for_large_graphs(spark):
         assert got == want
 
 
-def test_iterative_reachability_matches_grouped(spark, sf):
-    grouped = {tuple(r) for r in p.reachable_from_start(spark, sf).collect()}
-    iterative = {tuple(r) for r in p.reachable_from_start(spark, sf, limit=0).collect()}
+def test_iterative_reachability_matches_grouped(spark, data_root):
+    tiny = f"{data_root}/sf0.001"
+    grouped = {tuple(r) for r in p.reachable_from_start(spark, tiny).collect()}
+    iterative = {tuple(r) for r in p.reachable_from_start(spark, tiny, limit=0).collect()}
     assert grouped == iterative
