@@ -235,17 +235,22 @@ def quartile_edges(clean: DataFrame, cols: list[str]) -> dict[str, list[float]]:
     return edges
 
 
+def bin_of(c: str, e: list[float]) -> Column:
+    """Quartile bin 1..4 of column ``c`` given its five edges; null stays null."""
+    inner = sum((F.col(c) > F.lit(x)).cast("int") for x in e[1:4])
+    return F.when(F.col(c).isNotNull(), inner + 1).cast("int")
+
+
 def quartile_bins(clean: DataFrame, cols: list[str]) -> DataFrame:
     """(rec_id, column_name, bin, lo, hi): bin 1 is [e0, e1], bin k > 1 is (e(k-1), ek]."""
     edges = quartile_edges(clean, cols)
     rows = []
     for c in cols:
         e = edges[c]
-        inner = sum((F.col(c) > F.lit(x)).cast("int") for x in e[1:4])
-        b = F.when(F.col(c).isNotNull(), inner + 1)
+        b = bin_of(c, e)
         lo = F.element_at(F.array(*[F.lit(x) for x in e[:4]]), b)
         hi = F.element_at(F.array(*[F.lit(x) for x in e[1:]]), b)
-        rows.append(F.struct(F.lit(c).alias("column_name"), b.cast("int").alias("bin"),
+        rows.append(F.struct(F.lit(c).alias("column_name"), b.alias("bin"),
                              lo.cast("double").alias("lo"), hi.cast("double").alias("hi")))
     return clean.select("rec_id", F.explode(F.array(*rows)).alias("_b")).select("rec_id", "_b.*")
 
@@ -255,19 +260,20 @@ def recordings_quantile_bins(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def transactions(clean: DataFrame) -> DataFrame:
-    """One sorted, distinct item list of 'column=value' strings per cleaned recording."""
-    bins = quartile_bins(clean, BIN_COLS).groupBy("rec_id").agg(
-        F.collect_list(F.when(F.col("bin").isNotNull(), F.concat(F.col("column_name"), F.lit("_bin="),
-                                                                 F.col("bin").cast("string")))).alias("_bins"))
+    """One sorted, distinct item list of 'column=value' strings per cleaned recording.
+
+    Quartile edges come from one aggregate; the bins are then plain expressions on each
+    row, so building the lists needs no shuffle.
+    """
+    edges = quartile_edges(clean, BIN_COLS)
     base = clean.withColumn("strong_emotion", F.col("emotion").isin(*STRONG_EMOTIONS).cast("int"))
 
-    def item(c):
-        return F.when(F.col(c).isNotNull(), F.concat(F.lit(f"{c}="), F.col(c).cast("string")))
+    def item(name, value):
+        return F.when(value.isNotNull(), F.concat(F.lit(f"{name}="), value.cast("string")))
 
-    items = base.select("rec_id", F.array(*[item(c) for c in [TARGET, "strong_emotion", "vocal_channel", "sex"]]).alias("_a"))
-    joined = items.join(bins, "rec_id", "left")
-    allitems = F.concat(F.col("_a"), F.coalesce(F.col("_bins"), F.array().cast("array<string>")))
-    return joined.select("rec_id", F.array_sort(F.array_distinct(F.array_compact(allitems))).alias("items"))
+    parts = [item(c, F.col(c)) for c in [TARGET, "strong_emotion", "vocal_channel", "sex"]]
+    parts += [item(f"{c}_bin", bin_of(c, edges[c])) for c in BIN_COLS]
+    return base.select("rec_id", F.array_sort(F.array_distinct(F.array_compact(F.array(*parts)))).alias("items"))
 
 
 def recordings_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
