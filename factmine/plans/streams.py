@@ -19,7 +19,7 @@ from factmine.plans.warehouse import checked_custody, current_custody, date_dime
 from factmine.session import scratch_path
 from factmine.sources.tables import load_table, table_path
 from factmine.streaming.custody import (RAW_SCHEMA, arrivals_by_day, feed_stream, run_stream, total_parts,
-                                        version_deltas, write_part)
+                                        version_deltas, version_sets, write_part)
 
 GRAVITY_SCHEMA = "state_name string, year int, month int, gravity bigint, custody_count bigint"
 
@@ -61,12 +61,12 @@ def custody_stream_state_gravity(spark: SparkSession, sf_dir: str, work_dir: str
     parts = os.path.join(work, "parts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_part(gravity_deltas(batch, weights, date_rows, dates, places), batch_id, parts)
-        batch.unpersist()
+        deltas = version_deltas(batch).persist()
+        write_part(gravity_deltas(deltas, weights, date_rows, dates, places), batch_id, parts)
+        deltas.unpersist()
 
-    stream = version_deltas(feed_stream(spark, feed or table_path(sf_dir, "custody_raw"), files_per_batch))
-    run_stream(stream, handle, os.path.join(work, "checkpoint"), max_batches=max_batches)
+    stream = version_sets(feed_stream(spark, feed or table_path(sf_dir, "custody_raw"), files_per_batch))
+    run_stream(stream, handle, os.path.join(work, "checkpoint"), max_batches=max_batches, output_mode="update")
     out = total_parts(spark, parts, ["state_name", "year", "month"], ["gravity", "custody_count"], GRAVITY_SCHEMA)
     return out.where(F.col("custody_count") != 0).select(
         "state_name", F.col("year").cast("int"), F.col("month").cast("int"), "gravity", "custody_count")

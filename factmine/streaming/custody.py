@@ -6,10 +6,10 @@ sub-folder per micro-batch id, overwriting it: a batch that is replayed after a
 has the same id and the same input, so it replaces its own earlier output and the
 result stays exactly-once. The final answer is the sum of the per-batch parts.
 
-Corrections (the same custody id loaded again later) are handled by a stateful
-operator keyed by custody id that remembers the current version and emits a
-retraction of the old version and an insertion of the new one; resent identical rows
-are not later than the stored version and emit nothing.
+Corrections (the same custody id loaded again later) are handled by a streaming
+aggregation keyed by custody id that keeps the id's versions in the state store; each
+batch turns the changed ids into a retraction of the old current version and an
+insertion of the new one. Resent identical rows and older corrections emit nothing.
 """
 
 from __future__ import annotations
@@ -17,12 +17,9 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField, StructType,
-                               TimestampNTZType)
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 RAW_SCHEMA = StructType([
     StructField("custody_id", LongType()),
@@ -69,12 +66,13 @@ def write_part(df: DataFrame, batch_id: int, parts_dir: str) -> None:
 
 
 def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
-               available_now: bool = True, max_batches: int | None = None) -> None:
+               available_now: bool = True, max_batches: int | None = None, output_mode: str = "append") -> None:
     """Run ``handle`` on every micro-batch until the feed is drained (or ``max_batches`` ran).
 
     Stopping early and calling again with the same checkpoint resumes where it stopped.
     """
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+              .option("checkpointLocation", checkpoint))
     if max_batches is None:
         query = writer.trigger(availableNow=available_now).start()
         query.awaitTermination()
@@ -133,35 +131,34 @@ def total_parts(spark: SparkSession, parts: str, keys: list[str], values: list[s
 
 # ---------------------------------------------------------------- current versions with retraction
 
-VERSION_SCHEMA = StructType([f for f in RAW_SCHEMA.fields if f.name in VERSION_COLS])
-DELTA_SCHEMA = StructType([StructField("sign", IntegerType())] + list(VERSION_SCHEMA.fields))
+def version_sets(stream: DataFrame) -> DataFrame:
+    """Streaming state per custody id: the set of its versions, each tagged with its micro-batch time.
 
+    ``current_timestamp()`` is fixed per micro-batch and replayed from the offset log, so a
+    replayed batch tags its rows the same way. The aggregation runs in update mode: each
+    batch emits the version sets of the custody ids it touched.
+    """
+    tagged = stream.select(*VERSION_COLS).withColumn("_arrival", F.current_timestamp())
+    fields = ["loaded_at", "_arrival"] + [c for c in VERSION_COLS if c not in ("custody_id", "loaded_at")]
+    return tagged.groupBy("custody_id").agg(F.collect_set(F.struct(*fields)).alias("_versions"))
 
-def _retract_and_insert(key, frames, state: GroupState):
-    """Keeps the latest version per custody id; emits -1 for a replaced version and +1 for the new one."""
-    best = None
-    for pdf in frames:
-        if len(pdf):
-            top = pdf.loc[pdf["loaded_at"].idxmax()]
-            if best is None or top["loaded_at"] > best["loaded_at"]:
-                best = top
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    old_at = pd.Timestamp(old[VERSION_COLS.index("loaded_at")]) if old is not None else None
-    if old_at is not None and not best["loaded_at"] > old_at:
-        return
-    rows = []
-    if old is not None:
-        rows.append([-1] + list(old))
-    new = [best[c] for c in VERSION_COLS]
-    rows.append([1] + new)
-    state.update(tuple(None if pd.isna(v) else (v.to_pydatetime() if isinstance(v, pd.Timestamp) else v)
-                       for v in new))
-    yield pd.DataFrame(rows, columns=["sign"] + VERSION_COLS)
-
-
-def version_deltas(stream: DataFrame) -> DataFrame:
-    """Stream of (sign, version) rows: -1 retracts a superseded version, +1 adds the current one."""
-    return stream.select(*VERSION_COLS).groupBy("custody_id").applyInPandasWithState(
-        _retract_and_insert, DELTA_SCHEMA, VERSION_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+def version_deltas(changed: DataFrame) -> DataFrame:
+    """(sign, version) rows for one batch of changed version sets.
+
+    A custody id's current version is its latest load; the one it had before this batch
+    is the latest among versions that arrived earlier. When the current version moved,
+    the earlier one is retracted (−1) and the new one added (+1); resent copies and
+    older corrections change nothing.
+    """
+    v = F.col("_versions")
+    last = F.array_max(F.transform(v, lambda x: x["_arrival"]))
+    now = F.array_max(v)
+    before = F.array_max(F.filter(v, lambda x: x["_arrival"] < last))
+    moved = before.isNull() | (now["loaded_at"] > before["loaded_at"])
+    out = F.when(before.isNull(), F.array(F.struct(F.lit(1).alias("sign"), now.alias("version")))).when(
+        moved, F.array(F.struct(F.lit(-1).alias("sign"), before.alias("version")),
+                       F.struct(F.lit(1).alias("sign"), now.alias("version"))))
+    rows = changed.select("custody_id", F.explode(out).alias("_d"))
+    return rows.select("_d.sign", "custody_id", *[F.col(f"_d.version.{c}").alias(c)
+                                                  for c in VERSION_COLS if c != "custody_id"])
