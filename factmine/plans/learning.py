@@ -372,3 +372,33 @@ def tree_ensemble_intensity(spark: SparkSession, sf_dir: str) -> DataFrame:
                            (prob > 0.5).cast("int").alias("predicted"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def dbscan_sweep(df: DataFrame, id_col: str, vec: str, eps_values: list[float], min_values: list[int],
+                 label: str | None = None) -> DataFrame:
+    """(eps, min_samples, clusters, noise, silhouette) for every parameter pair.
+
+    The silhouette counts noise as one more group, as the usual score does; each trial is
+    an exact DBSCAN run followed by an exact silhouette on the block-pair engine.
+    """
+    rows = []
+    for eps in eps_values:
+        for ms in min_values:
+            labels = dbscan(df, id_col, vec, eps, ms).cache()
+            stats = labels.agg(F.count_distinct(F.when(F.col("cluster") >= 0, F.col("cluster"))).alias("c"),
+                               F.count_if(F.col("cluster") < 0).alias("noise")).first()
+            sil = None
+            if stats.c >= 1 and labels.select("cluster").distinct().count() >= 2:
+                with_vec = df.select(id_col, vec).join(labels.select(id_col, "cluster"), id_col)
+                sil = silhouette(with_vec, id_col, vec, "cluster").agg(F.avg("s")).first()[0]
+            rows.append((float(eps), int(ms), int(stats.c), int(stats.noise), sil))
+            labels.unpersist()
+    return df.sparkSession.createDataFrame(
+        rows, "eps double, min_samples int, clusters int, noise bigint, silhouette double")
+
+
+def dbscan_sweep_recordings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cluster and noise counts and silhouette of DBSCAN on the standard features for radii
+    1.0–3.0 and 4, 8 or 16 samples, to choose the density parameters."""
+    z = z_rows(spark, sf_dir).cache()
+    return dbscan_sweep(z, "rec_id", "z", [1.0, 1.5, 2.0, 3.0], [4, 8, 16])
