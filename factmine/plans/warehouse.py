@@ -90,9 +90,22 @@ def checked_custody(current: DataFrame, weights: DataFrame, date_keys: DataFrame
             .drop("_age_w", "_type_w", "_status_w", "_dk"))
 
 
-def valid_custody(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Valid current custody rows with ``crime_gravity`` (all raw columns but source_file)."""
+# Columns that decide a custody row's version and validity.
+CHECK_COLS = ["custody_id", "loaded_at", "participant_age_group", "participant_type", "participant_status", "date_fk"]
+# Columns the star and its reports need; the free-text narrative is not among them.
+STAR_COLS = CHECK_COLS + ["participant_gender", "gun_stolen", "gun_type", "latitude", "longitude", "incident_id"]
+
+
+def valid_custody(spark: SparkSession, sf_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Valid current custody rows with ``crime_gravity``: all raw columns but source_file, or
+    only ``columns`` (plus those validation needs).
+
+    Choosing the columns before the latest-version aggregate keeps the scan from reading
+    columns, such as the long narrative text, that the caller never uses.
+    """
     raw = load_table(spark, sf_dir, "custody_raw")
+    if columns is not None:
+        raw = raw.select(*dict.fromkeys(CHECK_COLS + list(columns)))
     weights = parse_weights(load_table(spark, sf_dir, "gravity_weights"))
     dates = load_table(spark, sf_dir, "date_rows")
     checked = checked_custody(current_custody(raw), weights, dates)
@@ -113,7 +126,7 @@ def geography_dimension(valid: DataFrame, places: DataFrame) -> DataFrame:
 
 def build_star(spark: SparkSession, sf_dir: str) -> Star:
     """Fact and dimensions, built lazily over a persisted table of valid current rows."""
-    valid = valid_custody(spark, sf_dir).persist()
+    valid = valid_custody(spark, sf_dir, STAR_COLS).persist()
     places, _ = parse_places(load_table(spark, sf_dir, "city_places"))
     participant = build_dimension(valid, PARTICIPANT_COLS, "participant_id", "custody_id").persist()
     gun = build_dimension(valid, GUN_COLS, "gun_id", "custody_id").persist()
@@ -212,28 +225,28 @@ def build_date_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def compute_crime_gravity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Crime gravity of every valid current custody row."""
-    return valid_custody(spark, sf_dir).select("custody_id", "crime_gravity")
+    return valid_custody(spark, sf_dir, CHECK_COLS).select("custody_id", "crime_gravity")
 
 
 def custody_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Current custody rows that fail validation, with the first failed check."""
-    raw = load_table(spark, sf_dir, "custody_raw")
+    raw = load_table(spark, sf_dir, "custody_raw").select(*CHECK_COLS)
     weights = parse_weights(load_table(spark, sf_dir, "gravity_weights"))
     checked = checked_custody(current_custody(raw), weights, load_table(spark, sf_dir, "date_rows"))
     return checked.where(F.col("reason").isNotNull()).select("custody_id", "loaded_at", "reason")
 
 
 def build_participant_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return build_dimension(valid_custody(spark, sf_dir), PARTICIPANT_COLS, "participant_id", "custody_id")
+    return build_dimension(valid_custody(spark, sf_dir, STAR_COLS), PARTICIPANT_COLS, "participant_id", "custody_id")
 
 
 def build_gun_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return build_dimension(valid_custody(spark, sf_dir), GUN_COLS, "gun_id", "custody_id")
+    return build_dimension(valid_custody(spark, sf_dir, STAR_COLS), GUN_COLS, "gun_id", "custody_id")
 
 
 def build_geography_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
     places, _ = parse_places(load_table(spark, sf_dir, "city_places"))
-    return geography_dimension(valid_custody(spark, sf_dir), places)
+    return geography_dimension(valid_custody(spark, sf_dir, STAR_COLS), places)
 
 
 def build_custody_star(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -402,7 +415,7 @@ def incident_participant_index(spark: SparkSession, sf_dir: str, chunk_rows: int
     chunks of consecutive id ranges (salted by ``custody_id / chunk_rows``), and the
     chunks of an incident are concatenated in chunk order.
     """
-    valid = valid_custody(spark, sf_dir).select("incident_id", "custody_id")
+    valid = valid_custody(spark, sf_dir, ["incident_id"]).select("incident_id", "custody_id")
     chunks = valid.groupBy("incident_id", F.floor(F.col("custody_id") / chunk_rows).alias("_chunk")).agg(
         F.array_sort(F.collect_set("custody_id")).alias("_ids"))
     merged = chunks.groupBy("incident_id").agg(F.array_sort(F.collect_list(F.struct("_chunk", "_ids"))).alias("_c"))
