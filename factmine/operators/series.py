@@ -88,13 +88,21 @@ def shapelet_distances(series: DataFrame, by: str, pos: str, value: str, n_col:
 
     Null when the series is shorter than the shapelet.
     """
-    out = None
     ids = series.select(by).distinct()
+    by_length: dict[int, list[str]] = {}
     for name, shape in shapelets.items():
-        w = windows(series, by, pos, value, n_col, len(shape))
-        d = euclidean(F.col("w"), F.array(*[F.lit(float(x)) for x in shape])) / F.lit(math.sqrt(len(shape)))
-        best = w.groupBy(by).agg(F.min(d).alias("distance"))
-        part = ids.join(best, by, "left").select(by, F.lit(name).alias("shapelet"), "distance")
+        by_length.setdefault(len(shape), []).append(name)
+    out = None
+    for length, names in by_length.items():
+        # Windows of one length are built once and compared with every shapelet of that length.
+        w = windows(series, by, pos, value, n_col, length)
+        dists = [F.min(euclidean(F.col("w"), F.array(*[F.lit(float(x)) for x in shapelets[name]]))
+                       / F.lit(math.sqrt(length))).alias(name) for name in names]
+        best = w.groupBy(by).agg(*dists)
+        long = best.select(by, F.explode(F.array(*[F.struct(F.lit(n).alias("shapelet"), F.col(n).alias("distance"))
+                                                   for n in names])).alias("_d")).select(by, "_d.*")
+        part = ids.select(by, F.explode(F.array(*[F.lit(n) for n in names])).alias("shapelet")).join(
+            long, [by, "shapelet"], "left")
         out = part if out is None else out.unionByName(part)
     return out
 
