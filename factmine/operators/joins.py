@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,6 +53,75 @@ def _cell(col: str, size: float):
     return F.floor(F.col(col) / F.lit(size)).cast("long")
 
 
+def fitted_cell(plc: DataFrame, stats, per_cell: float = 4.0, max_halvings: int = 30) -> float:
+    """A grid cell size at which occupied cells hold about ``per_cell`` places on average.
+
+    Starting from the bounding-box estimate, the size is halved while the places crowd
+    into too few cells, as they do when a far-away cluster stretches the bounding box.
+    Each step is one small aggregate over the place table.
+    """
+    area = max((stats["x1"] - stats["x0"]) * (stats["y1"] - stats["y0"]), 1e-12)
+    cell = max(math.sqrt(per_cell * area / stats["n"]), 1e-9)
+    for _ in range(max_halvings):
+        occupied = plc.select(_cell("_qx", cell).alias("a"), _cell("_qy", cell).alias("b")).distinct().count()
+        if stats["n"] / max(occupied, 1) <= per_cell:
+            break
+        cell /= 2
+    return cell
+
+
+# Place tables up to this size are searched inside the tasks that hold the points.
+SHIPPED_PLACES = 50_000
+
+
+def nearest_shipped(points: DataFrame, places: DataFrame, point_xy: tuple[str, str], place_xy: tuple[str, str],
+                    place_id: str, cols: list[str], chunk: int = 256) -> DataFrame | None:
+    """Nearest place for each distinct point, with the place table shipped to every task.
+
+    Used when the place table has at most ``SHIPPED_PLACES`` rows (checked here; returns
+    None above it). Each task compares its points with all places in chunks, with NumPy;
+    ties go to the smaller place id. Points with a null coordinate are not matched.
+    """
+    px, py = point_xy
+    qx, qy = place_xy
+    plc = places.select(F.col(qx).cast("double").alias("_qx"), F.col(qy).cast("double").alias("_qy"),
+                        F.col(place_id).alias("_pid"), *cols).where(F.col("_qx").isNotNull() & F.col("_qy").isNotNull())
+    if plc.limit(SHIPPED_PLACES + 1).count() > SHIPPED_PLACES:
+        return None
+    table = plc.orderBy("_pid").toPandas()
+    qxs, qys = table["_qx"].to_numpy(float), table["_qy"].to_numpy(float)
+    pids = table["_pid"].to_numpy()
+    extra = {c: table[c].to_numpy(object) for c in cols}
+    pts = points.select(F.col(px).alias("_x"), F.col(py).alias("_y")).where(
+        F.col("_x").isNotNull() & F.col("_y").isNotNull()).distinct()
+    types = dict(places.dtypes)
+    schema = ", ".join([f"_x double, _y double, _pid {types[place_id]}"] + [f"{c} {types[c]}" for c in cols]
+                       + ["distance double"])
+
+    def run(batches):
+        for pdf in batches:
+            if not len(pdf) or not len(pids):
+                continue
+            x, y = pdf["_x"].to_numpy(float), pdf["_y"].to_numpy(float)
+            best = np.empty(len(x), dtype=np.int64)
+            dist = np.empty(len(x))
+            for s in range(0, len(x), chunk):
+                dx = x[s:s + chunk, None] - qxs[None, :]
+                dy = y[s:s + chunk, None] - qys[None, :]
+                d = np.sqrt(dx * dx + dy * dy)
+                i = d.argmin(axis=1)
+                best[s:s + chunk] = i
+                dist[s:s + chunk] = d[np.arange(len(i)), i]
+            out = pd.DataFrame({"_x": x, "_y": y, "_pid": pids[best]})
+            for c in cols:
+                out[c] = extra[c][best]
+            out["distance"] = dist
+            yield out
+
+    found = pts.mapInPandas(run, schema)
+    return found.withColumnsRenamed({"_x": px, "_y": py, "_pid": place_id}).select(px, py, place_id, *cols, "distance")
+
+
 def nearest_join(points: DataFrame, places: DataFrame, point_xy: tuple[str, str], place_xy: tuple[str, str],
                  place_id: str, cols: list[str], cell: float | None = None, max_rounds: int = 40) -> DataFrame:
     """For each distinct point, the nearest place by planar distance; ties go to the smaller id.
@@ -61,8 +133,13 @@ def nearest_join(points: DataFrame, places: DataFrame, point_xy: tuple[str, str]
     so every point ends resolved. Points with a null coordinate are not matched.
 
     Returns one row per distinct non-null (x, y) of ``points`` with ``place_id``,
-    ``cols`` and ``distance``.
+    ``cols`` and ``distance``. A place table small enough to ship to every task is
+    searched there instead (``nearest_shipped``), which avoids the rounds of joins.
     """
+    if cell is None:
+        shipped = nearest_shipped(points, places, point_xy, place_xy, place_id, cols)
+        if shipped is not None:
+            return shipped
     px, py = point_xy
     qx, qy = place_xy
     pts = points.select(F.col(px).alias("_x"), F.col(py).alias("_y")).where(
@@ -77,8 +154,7 @@ def nearest_join(points: DataFrame, places: DataFrame, point_xy: tuple[str, str]
                           *[F.lit(None).alias(c) for c in cols], F.lit(None).cast("double").alias("distance")
                           ).withColumnsRenamed({"_x": px, "_y": py, "_pid": place_id}).limit(0)
     if cell is None:
-        area = max((stats["x1"] - stats["x0"]) * (stats["y1"] - stats["y0"]), 1e-12)
-        cell = max(math.sqrt(4.0 * area / stats["n"]), 1e-9)
+        cell = fitted_cell(plc, stats, per_cell=4.0)
     gx0, gx1 = math.floor(stats["x0"] / cell), math.floor(stats["x1"] / cell)
     gy0, gy1 = math.floor(stats["y0"] / cell), math.floor(stats["y1"] / cell)
     plc = plc.withColumn("_cx", _cell("_qx", cell)).withColumn("_cy", _cell("_qy", cell))
