@@ -74,10 +74,27 @@ def current_custody(raw: DataFrame) -> DataFrame:
     return latest_version(raw, "custody_id", "loaded_at")
 
 
+# Weight files with up to this many categories in all are applied as map literals.
+WEIGHT_MAP_ROWS = 10_000
+
+
 def checked_custody(current: DataFrame, weights: DataFrame, date_keys: DataFrame) -> DataFrame:
-    """Current rows with their three weights, ``crime_gravity`` and the first failed check."""
+    """Current rows with their three weights, ``crime_gravity`` and the first failed check.
+
+    Weight files are configuration-sized: after a size check their categories become map
+    literals looked up with ``try_element_at``, so the rows need no join for them. Larger
+    files are joined as broadcast lookups.
+    """
     out = current
+    rows = weights.limit(WEIGHT_MAP_ROWS + 1).collect()
+    small = len(rows) <= WEIGHT_MAP_ROWS
     for short, col in CHECK_ORDER:
+        if small:
+            pairs = [(r.category, r.weight) for r in rows if r.dict_name == WEIGHT_FILES[col] and r.category is not None]
+            lookup = F.create_map(*[F.lit(x) for kv in pairs for x in kv]) if pairs else None
+            value = F.try_element_at(lookup, F.col(col)) if lookup is not None else F.lit(None)
+            out = out.withColumn(f"_{short}_w", value.cast("bigint"))
+            continue
         table = weights.where(F.col("dict_name") == WEIGHT_FILES[col]).select(
             F.col("category"), F.col("weight").alias(f"_{short}_w"))
         out = lookup_join(out, table, [(col, "category")], [f"_{short}_w"])
