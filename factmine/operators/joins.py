@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from factmine.session import ensure_checkpoint_dir
+
 # A dimension side is broadcast by hint only when its row count is checked against this.
 BROADCAST_ROWS = 2_000_000
 
@@ -142,6 +144,7 @@ def nearest_join(points: DataFrame, places: DataFrame, point_xy: tuple[str, str]
             return shipped
     px, py = point_xy
     qx, qy = place_xy
+    ensure_checkpoint_dir(points.sparkSession)
     pts = points.select(F.col(px).alias("_x"), F.col(py).alias("_y")).where(
         F.col("_x").isNotNull() & F.col("_y").isNotNull()).distinct()
     plc = places.select(F.col(qx).cast("double").alias("_qx"), F.col(qy).cast("double").alias("_qy"),

@@ -27,7 +27,7 @@ from factmine.operators.neighbours import (core_forest, nearest, silhouette, sma
 from factmine.operators.ordering import position_column
 from factmine.plans.mining import (FEATURES, cleaned, encoded, feature_stats, recordings, standard_features,
                                    z_vector)
-from factmine.session import scratch_path
+from factmine.session import ensure_checkpoint_dir, scratch_path
 
 TEST_EVERY = 4
 TREE_FEATURES = FEATURES + ["emotion_code", "sex_code"]
@@ -93,6 +93,7 @@ def dbscan(df: DataFrame, id_col: str, vec: str, eps: float, min_samples: int) -
     """
     counts = within_radius_counts(df, id_col, vec, eps)
     flagged = df.select(id_col, vec).join(counts, id_col).withColumn("_core", F.col("neighbours") >= min_samples)
+    ensure_checkpoint_dir(df.sparkSession)
     flagged = flagged.checkpoint()
     cores = flagged.where("_core").select(id_col, vec)
     edges = core_forest(cores, id_col, vec, eps)
