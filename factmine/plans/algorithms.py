@@ -71,9 +71,10 @@ def _events(spark: SparkSession, sf_dir: str) -> DataFrame:
 def event_interval_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per user, the greedy earliest-end-first non-overlapping event intervals.
 
-    An event spans [ts, ts + |value| seconds].
+    An event spans [ts, ts + |value| seconds]; each event id counts once, in the version
+    the event loader keeps. Events without a user or a value have no interval.
     """
-    ev = _events(spark, sf_dir).where(F.col("value").isNotNull())
+    ev = _events(spark, sf_dir).where(F.col("value").isNotNull() & F.col("user_id").isNotNull())
     ev = ev.select("event_id", "user_id", F.col("ts").alias("start"),
                    (F.col("ts") + F.make_dt_interval(secs=F.abs("value").cast("decimal(18,6)"))).alias("end"))
     return select_intervals(ev, "user_id", "start", "end", "event_id").select("event_id", "user_id", "start", "end")

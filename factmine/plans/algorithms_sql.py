@@ -86,3 +86,25 @@ GROUP BY q.query, idx.doc_id
 HAVING count(DISTINCT term) = (SELECT count(DISTINCT term) FROM q q2 WHERE q2.query = q.query)
 """
 
+
+# The greedy scan by (end, start, event_id): each kept interval is followed by the first later
+# interval in that order whose start is at or after its end.
+EVENT_INTERVAL_SELECTION = "WITH RECURSIVE " + EVENTS_CANONICAL + """,
+iv AS (
+  SELECT event_id, user_id, ts AS "start",
+         ts + to_microseconds(CAST(CAST(abs(value) AS DECIMAL(18, 6)) * 1000000 AS BIGINT)) AS "end"
+  FROM e WHERE value IS NOT NULL AND user_id IS NOT NULL AND ts IS NOT NULL
+),
+sel AS (
+  SELECT event_id, user_id, "start", "end" FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY "end", "start", event_id) AS rn FROM iv) WHERE rn = 1
+  UNION ALL
+  SELECT nx.event_id, nx.user_id, nx."start", nx."end" FROM sel, LATERAL (
+    SELECT i.* FROM iv i
+    WHERE i.user_id = sel.user_id AND i."start" >= sel."end"
+      AND (i."end" > sel."end" OR (i."end" = sel."end" AND (i."start" > sel."start"
+           OR (i."start" = sel."start" AND i.event_id > sel.event_id))))
+    ORDER BY i."end", i."start", i.event_id LIMIT 1) nx
+)
+SELECT event_id, user_id, "start", "end" FROM sel
+"""

@@ -11,6 +11,7 @@ CASES = [
     ("part_skyline", a.part_skyline, q.PART_SKYLINE),
     ("part_budget_allocation", a.part_budget_allocation, q.PART_BUDGET_ALLOCATION),
     ("part_sort_custom", a.part_sort_custom, q.PART_SORT_CUSTOM),
+    ("event_interval_selection", a.event_interval_selection, q.EVENT_INTERVAL_SELECTION),
     ("event_asof_neighbours", a.event_asof_neighbours, q.EVENT_ASOF_NEIGHBOURS),
     ("order_customer_set_operations", a.order_customer_set_operations, q.ORDER_CUSTOMER_SET_OPERATIONS),
     ("order_key_checks", a.order_key_checks, q.ORDER_KEY_CHECKS),
