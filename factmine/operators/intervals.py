@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from factmine.operators.ordering import epoch_micros
+
 
 def _greedy_batches(by_col: str, start: str, end: str):
     """Keep flags for rows sorted by (group, end, start, id); state carries across batches."""
@@ -38,9 +40,9 @@ def select_intervals(df: DataFrame, by: str, start: str, end: str, id_col: str)
     so memory stays flat however large a group is.
     """
     rows = df.where(F.col(start).isNotNull() & F.col(end).isNotNull())
-    staged = rows.select(by, start, end, id_col,
-                         F.unix_micros(F.col(start).cast("timestamp")).alias("_s"),
-                         F.unix_micros(F.col(end).cast("timestamp")).alias("_e"))
+    types = dict(rows.dtypes)
+    staged = rows.select(by, start, end, id_col, epoch_micros(start, types[start]).alias("_s"),
+                         epoch_micros(end, types[end]).alias("_e"))
     ordered = staged.repartition(by).sortWithinPartitions(by, "_e", "_s", id_col)
     schema = StructType(list(ordered.schema.fields) + [StructField("_keep", BooleanType(), False)])
     flagged = ordered.mapInPandas(_greedy_batches(by, "_s", "_e"), schema)

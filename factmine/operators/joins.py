@@ -209,10 +209,10 @@ def asof_neighbours(df: DataFrame, by: list[str], ts: str, id_col: str,
     inside each (group, bucket), and the rows at bucket edges take the tail or head of
     the adjacent non-empty bucket from a small per-(group, bucket) summary.
     """
-    from factmine.operators.ordering import ROWS_PER_BUCKET, join_null_safe, range_buckets
+    from factmine.operators.ordering import ROWS_PER_BUCKET, epoch_micros, join_null_safe, range_buckets
     times = df.groupBy(*by, ts).agg(F.max(id_col).alias("_last_id"), F.min(id_col).alias("_first_id"),
                                     F.count(F.lit(1)).alias("_n"))
-    times = times.withColumn("_t", F.unix_micros(F.col(ts).cast("timestamp")))
+    times = times.withColumn("_t", epoch_micros(ts, dict(df.dtypes)[ts]))
     times, _ = range_buckets(times, "_t", rows_per_bucket or ROWS_PER_BUCKET)
     w = Window.partitionBy(*by, "_bucket").orderBy("_t")
     times = times.withColumn("_prev", F.lag("_last_id").over(w)).withColumn("_next", F.lead("_first_id").over(w))

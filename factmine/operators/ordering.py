@@ -194,3 +194,20 @@ def allocate_budget(df: DataFrame, value: str, weight: str, capacity: float, by:
     frac = F.least(F.lit(1.0), room / F.col(weight))
     out = items.withColumn("fraction", frac.cast("double")).where(F.col("fraction") > 0)
     return out.withColumn("taken_value", F.col("fraction") * F.col(value))
+
+
+def epoch_micros(col: str, dtype: str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a time column, for ordering.
+
+    A ``timestamp_ntz`` wall-clock time is converted from its own fields (days since the
+    epoch and time of day), so the result does not depend on the session time zone and
+    two different wall-clock times never tie across a daylight-saving gap. A zoned
+    ``timestamp`` uses its instant.
+    """
+    c = F.col(col)
+    if dtype != "timestamp_ntz":
+        return F.unix_micros(c.cast("timestamp"))
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), c)
+    return (days * 86_400_000_000 + F.hour(c).cast("long") * 3_600_000_000 + F.minute(c).cast("long") * 60_000_000
+            + (seconds * 1_000_000).cast("long"))

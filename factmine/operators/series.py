@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from factmine.operators.ordering import epoch_micros
+
 # Series longer than this are numbered in time ranges of about this many values.
 ROWS_PER_TASK = 1_000_000
 
@@ -32,8 +34,8 @@ def positions(df: DataFrame, by: str, order: list[str], lead: str, out: str = "p
     """
     sizes = df.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
     heavy = sizes.where(F.col("_n") > rows_per_task)
-    lead_d = F.col(lead).cast("double") if dict(df.dtypes)[lead] != "timestamp_ntz" else \
-        F.unix_micros(F.to_timestamp(F.col(lead))).cast("double")
+    kind = dict(df.dtypes)[lead]
+    lead_d = epoch_micros(lead, kind).cast("double") if kind.startswith("timestamp") else F.col(lead).cast("double")
     staged = df.withColumn("_lead", lead_d)
     cuts = staged.join(heavy, by, "left_semi").groupBy(by).agg(
         F.percentile_approx("_lead", [i / 64 for i in range(1, 64)], 10_000).alias("_cuts"))

@@ -51,3 +51,19 @@ def test_dbscan_sweep_counts_noise(spark):
     out = {(r.eps, r.min_samples): r for r in dbscan_sweep(df, "id", "v", [1.0], [4, 100]).collect()}
     assert out[(1.0, 4)].clusters == 2 and out[(1.0, 4)].noise == 1 and out[(1.0, 4)].silhouette > 0.5
     assert out[(1.0, 100)].clusters == 0 and out[(1.0, 100)].noise == 61
+
+
+def test_epoch_micros_ignores_the_session_time_zone(spark):
+    import datetime
+    from factmine.operators.ordering import epoch_micros
+    vals = [datetime.datetime(2024, 3, 10, 2, 30), datetime.datetime(2024, 3, 10, 3, 30),
+            datetime.datetime(1969, 12, 31, 23, 59, 59, 5)]
+    df = spark.createDataFrame([(v,) for v in vals], "t timestamp_ntz")
+    want = [(v - datetime.datetime(1970, 1, 1)) // datetime.timedelta(microseconds=1) for v in vals]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            assert [r[0] for r in df.select(epoch_micros("t", "timestamp_ntz")).collect()] == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
