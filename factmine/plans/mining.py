@@ -55,12 +55,14 @@ def _numeric_long(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- profiling
 
 def recordings_null_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Missing-value count and share of every column (the frame-count sentinel counts as missing)."""
     df = recordings(spark, sf_dir)
     cols = [c for c in df.columns if c != "rec_id"]
     return null_profile(df, cols, {"frame_count": F.col("frame_count").isNull() | sentinel()})
 
 
 def recordings_value_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count and share of each value of every text column."""
     return value_counts(recordings(spark, sf_dir), TEXT_COLS)
 
 
@@ -75,20 +77,24 @@ def recordings_crosstab(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def recordings_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Non-null count, mean and median of every numeric column over rows without the sentinel."""
     return summarize(_numeric_long(recordings(spark, sf_dir)))
 
 
 def recordings_histogram(spark: SparkSession, sf_dir: str, bins: int = 10) -> DataFrame:
+    """Ten equal-width bins per numeric column, counted separately for each emotional intensity."""
     df = recordings(spark, sf_dir)
     long = to_long(_kept(df), numeric_columns(df), ids=[TARGET])
     return histogram(long, TARGET, bins)
 
 
 def recordings_outlier_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quartiles, 1.5 × IQR fences and the count of values outside them per numeric column."""
     return outlier_profile(_numeric_long(recordings(spark, sf_dir)))
 
 
 def recordings_constant_columns(spark: SparkSession, sf_dir: str, max_share: float = 0.95) -> DataFrame:
+    """Columns whose most common value covers at least the given share of rows."""
     df = recordings(spark, sf_dir)
     return constant_columns(df, [c for c in df.columns if c != "rec_id"], max_share)
 
@@ -104,6 +110,7 @@ def _varying(df: DataFrame, cols: list[str]) -> list[str]:
 
 
 def recordings_correlation_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of varying numeric columns."""
     df = _with_sentinel_null(recordings(spark, sf_dir))
     return correlation_matrix(df, _varying(df, numeric_columns(df)))
 
@@ -207,6 +214,7 @@ def standard_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def scale_recordings_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Standard (z-score) and min-max scaled feature vectors of the cleaned recordings."""
     return standard_features(spark, sf_dir).select("rec_id", "z", "mm")
 
 
@@ -222,6 +230,7 @@ def encoded(clean: DataFrame) -> DataFrame:
 
 
 def encode_recordings_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Label codes, one-hot emotion indicators and the strong-emotion flag of each cleaned recording."""
     out = encoded(cleaned(recordings(spark, sf_dir)))
     return out.select("rec_id", "emotion_code", "emotion_onehot", "sex_code", "vocal_code", "strong_emotion")
 
@@ -256,6 +265,7 @@ def quartile_bins(clean: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def recordings_quantile_bins(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Equal-frequency, right-closed quartile bins of intensity, length and zero crossings."""
     return quartile_bins(cleaned(recordings(spark, sf_dir)), BIN_COLS)
 
 
@@ -277,4 +287,5 @@ def transactions(clean: DataFrame) -> DataFrame:
 
 
 def recordings_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One sorted item list per cleaned recording, for pattern mining."""
     return transactions(cleaned(recordings(spark, sf_dir)))

@@ -90,7 +90,8 @@ def checked_custody(current: DataFrame, weights: DataFrame, date_keys: DataFrame
     small = len(rows) <= WEIGHT_MAP_ROWS
     for short, col in CHECK_ORDER:
         if small:
-            pairs = [(r.category, r.weight) for r in rows if r.dict_name == WEIGHT_FILES[col] and r.category is not None]
+            pairs = [(r.category, r.weight) for r in rows
+                     if r.dict_name == WEIGHT_FILES[col] and r.category is not None]
             lookup = F.create_map(*[F.lit(x) for kv in pairs for x in kv]) if pairs else None
             value = F.try_element_at(lookup, F.col(col)) if lookup is not None else F.lit(None)
             out = out.withColumn(f"_{short}_w", value.cast("bigint"))
@@ -254,14 +255,18 @@ def custody_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def build_participant_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Participant dimension: distinct (age group, gender, status, type) with dense keys in order of
+    first appearance."""
     return build_dimension(valid_custody(spark, sf_dir, STAR_COLS), PARTICIPANT_COLS, "participant_id", "custody_id")
 
 
 def build_gun_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Gun dimension: distinct (stolen flag, gun type) pairs with dense keys in order of first appearance."""
     return build_dimension(valid_custody(spark, sf_dir, STAR_COLS), GUN_COLS, "gun_id", "custody_id")
 
 
 def build_geography_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Geography dimension: each distinct coordinate pair with its nearest listed city and state."""
     places, _ = parse_places(load_table(spark, sf_dir, "city_places"))
     return geography_dimension(valid_custody(spark, sf_dir, STAR_COLS), places)
 
@@ -339,6 +344,7 @@ def city_state_gravity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def date_hierarchy_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Crime gravity and custody count at every level of year, month and day, with the grand total."""
     fact = fact_with(star_tables(spark, sf_dir), "date")
     out = hierarchy_rollup(fact, ["year", "month", "day"], [F.sum("crime_gravity").alias("gravity"),
                                                             F.count(F.lit(1)).alias("custody_count")])
@@ -346,6 +352,7 @@ def date_hierarchy_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def geography_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Crime gravity and custody count per state, per city within state, and overall."""
     fact = fact_with(star_tables(spark, sf_dir), "geography")
     out = hierarchy_rollup(fact, ["state_name", "city"], [F.sum("crime_gravity").alias("gravity"),
                                                           F.count(F.lit(1)).alias("custody_count")])
