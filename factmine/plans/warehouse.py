@@ -221,10 +221,16 @@ def parse_gravity_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     return parse_weights(load_table(spark, sf_dir, "gravity_weights"))
 
 
+def broken_weight_files(raw: DataFrame) -> DataFrame:
+    """Names of weight files whose text is not one JSON object mapping categories to integers."""
+    parsed = F.from_json("json_text", "map<string,bigint>")
+    whole = F.exists(F.map_values(parsed), lambda v: v.isNull())
+    return raw.where(parsed.isNull() | whole).select("dict_name")
+
+
 def weight_file_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Weight files whose text is not one JSON object of integers."""
-    raw = load_table(spark, sf_dir, "gravity_weights")
-    return raw.where(F.from_json("json_text", "map<string,bigint>").isNull()).select("dict_name")
+    """Weight files whose text is not one JSON object of integers, reported before validation."""
+    return broken_weight_files(load_table(spark, sf_dir, "gravity_weights"))
 
 
 def parse_city_places(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -50,3 +50,18 @@ def test_xml_rows_and_csv_round_trip(spark):
     write_csv(df, out)  # a second write replaces the first
     back = spark.read.option("header", True).option("escape", '"').schema(df.schema).csv(out)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_broken_weight_files_are_reported(spark):
+    from factmine.plans.warehouse import broken_weight_files
+    # Made-up weight files: one good, one with a fractional weight, one that is a list, one cut short.
+    raw = spark.createDataFrame([("age_weights", '{"Adult 18+": 2}'), ("type_weights", '{"Victim": 1.5}'),
+                                 ("status_weights", '[1, 2]'), ("extra", '{"a": 1')],
+                                "dict_name string, json_text string")
+    got = sorted(r.dict_name for r in broken_weight_files(raw).collect())
+    assert got == ["extra", "status_weights", "type_weights"]
+
+
+def test_given_weight_files_are_whole(spark, sf):
+    from factmine.plans.warehouse import weight_file_failures
+    assert weight_file_failures(spark, sf).count() == 0
