@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from factmine.llm.bpe import add_decoded_text, add_token_ids
 from factmine.llm.exact_copies import exact_copies
+from factmine.llm.near_copies import near_copies
 from factmine.llm.repeated_lines import drop_repeated_lines
 from factmine.llm.repeated_spans import drop_repeated_spans
 from factmine.llm.token_files import file_starts, read_token_files, write_token_files
@@ -60,3 +61,8 @@ def document_span_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the passages of 35 or more words that occur more than once."""
     rows = drop_repeated_spans(load_table(spark, folder, "documents"))
     return rows.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the group of near copies it belongs to; one document of each group is kept."""
+    return near_copies(load_table(spark, folder, "documents"))
