@@ -8,9 +8,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factmine.llm.benchmark_overlap import benchmark_overlap
 from factmine.llm.bpe import add_decoded_text, add_token_ids
 from factmine.llm.exact_copies import exact_copies
+from factmine.llm.main_text import main_text
 from factmine.llm.near_copies import near_copies
+from factmine.llm.quality import fit_quality
 from factmine.llm.repeated_lines import drop_repeated_lines
 from factmine.llm.repeated_spans import drop_repeated_spans
 from factmine.llm.token_files import file_starts, read_token_files, write_token_files
@@ -66,3 +69,21 @@ def document_span_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the group of near copies it belongs to; one document of each group is kept."""
     return near_copies(load_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    pages = main_text(load_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def good_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that the quality classifier keeps, with the probability that each is good."""
+    docs = load_table(spark, folder, "documents").select("doc_id", "text")
+    model = fit_quality(docs, load_table(spark, folder, "labels"))
+    return model.score(docs).where("quality_score >= 0.5").select("doc_id", "quality_score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark passage, with the passage and the share of it that they cover."""
+    return benchmark_overlap(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark"))
