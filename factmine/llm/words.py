@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text hashed at a time; a longer text is a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 BYTE_BASE = np.uint64(0x9E3779B97F4A7C15)
 WORD_BASE = np.uint64(0xD6E8FEB86659FD93)
@@ -44,7 +44,7 @@ def powers(base: np.uint64, size: int) -> tuple[np.ndarray, np.ndarray]:
     """base**i and base**-i modulo 2**64 for i below size, kept for the next call."""
     known = _powers.get(int(base))
     if known is None or len(known[0]) < size:
-        room = max(size, 1 << 20)
+        room = max(size, SLICE_BYTES + 1)
         inverse = np.uint64(pow(int(base), -1, 1 << 64))
         known = tuple(np.concatenate([[np.uint64(1)], np.cumprod(np.full(room - 1, b, np.uint64))]) for b in (base, inverse))
         if room <= 2 * SLICE_BYTES:
