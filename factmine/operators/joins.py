@@ -40,7 +40,8 @@ def lookup_join(fact: DataFrame, dim: DataFrame, on: list[tuple[str, str]], cols
     if on_miss == "drop":
         joined = joined.where(flag.isNotNull())
     elif on_miss == "error":
-        joined = joined.withColumn("_lk_chk", F.when(flag.isNull(), F.raise_error(F.lit("lookup miss")))).drop("_lk_chk")
+        miss = F.raise_error(F.lit("lookup miss")).cast("boolean")
+        joined = joined.where(F.when(flag.isNull(), miss).otherwise(F.lit(True)))  # a filter always runs
     return joined.drop(*[f"_lk_{d}" for _, d in on])
 
 

@@ -88,17 +88,18 @@ def auc_all(df: DataFrame, by: list[str], label: str, score: str, positive=1) ->
     Null when a class is absent.
     """
     counts = score_counts(df, by, label, score, positive).withColumn("_c", F.col("_p") + F.col("_n"))
+    p, n = F.col("_p").cast("double"), F.col("_n").cast("double")  # products of counts leave 64 bits
     down = running_sums(counts, by, score, ["_p"], prefix="_above_", descending=True, inclusive=False)
     up = running_sums(down, by, score, ["_n", "_c"], prefix="_below_", inclusive=False)
     terms = up.select(
         *by, "_p", "_n",
-        (F.col("_n") * (2 * F.col("_above__p") + F.col("_p"))).cast("double").alias("_trap"),
-        (F.col("_p") * (F.col("_below__n") + F.col("_n") / 2.0)).cast("double").alias("_conc"),
-        (F.col("_p") * (F.col("_below__c") + (F.col("_c") + 1) / 2.0)).cast("double").alias("_rank"))
+        (n * (2 * F.col("_above__p") + F.col("_p"))).cast("double").alias("_trap"),
+        (p * (F.col("_below__n") + F.col("_n") / 2.0)).cast("double").alias("_conc"),
+        (p * (F.col("_below__c") + (F.col("_c") + 1) / 2.0)).cast("double").alias("_rank"))
     agg = terms.groupBy(*by).agg(F.sum("_p").alias("positives"), F.sum("_n").alias("negatives"),
                                  F.sum("_trap").alias("_trap"), F.sum("_conc").alias("_conc"),
                                  F.sum("_rank").alias("_rank"))
-    pn = (F.col("positives") * F.col("negatives")).cast("double")
+    pn = F.col("positives").cast("double") * F.col("negatives").cast("double")
     ok = (F.col("positives") > 0) & (F.col("negatives") > 0)
     p = F.col("positives").cast("double")
     return agg.select(*by, F.col("positives").cast("long"), F.col("negatives").cast("long"),

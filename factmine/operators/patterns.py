@@ -94,8 +94,8 @@ def support_sweep(tx: DataFrame, step: float, steps: int, min_size: int = 2,
     sets = superset_counts(frequent_itemsets(tx, step))
     total = F.col("n")
     marked = sets.where(F.col("size") >= min_size).select(
-        steps_reached(F.col("count"), total, step).alias("hi"),
-        F.coalesce(steps_reached(F.col("best_superset"), total, step), F.lit(0)).alias("lo"),
+        F.least(steps_reached(F.col("count"), total, step), F.lit(steps)).alias("hi"),
+        F.least(F.coalesce(steps_reached(F.col("best_superset"), total, step), F.lit(0)), F.lit(steps)).alias("lo"),
         (F.col("best_superset").isNull() | (F.col("best_superset") < F.col("count"))).alias("closed"),
         (F.array_contains("items", containing) if containing else F.lit(False)).alias("holds"))
     marked = marked.cache()

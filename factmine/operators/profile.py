@@ -142,7 +142,7 @@ def _pair_moments(cols: list[str], shift: list[float]):
     centre = np.array(shift, dtype=float)
 
     def run(batches):
-        acc = None
+        acc, low, high = None, np.full((k, k), np.inf), np.full((k, k), -np.inf)
         for pdf in batches:
             x = pdf[cols].to_numpy(dtype=float, na_value=np.nan) - centre
             m = ~np.isnan(x)
@@ -150,12 +150,17 @@ def _pair_moments(cols: list[str], shift: list[float]):
             mf = m.astype(float)
             part = (mf.T @ mf, x0.T @ mf, (x0 * x0).T @ mf, x0.T @ x0)
             acc = part if acc is None else tuple(a + b for a, b in zip(acc, part))
+            for j in range(k):
+                both = m & m[:, [j]]
+                low[:, j] = np.minimum(low[:, j], np.where(both, x, np.inf).min(axis=0, initial=np.inf))
+                high[:, j] = np.maximum(high[:, j], np.where(both, x, -np.inf).max(axis=0, initial=-np.inf))
         if acc is None:
             return
         n, s, q, p = acc
         ii, jj = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
         yield pd.DataFrame({"i": ii.ravel(), "j": jj.ravel(), "n": n.ravel(), "sa": s.ravel(), "sb": s.T.ravel(),
-                            "qa": q.ravel(), "qb": q.T.ravel(), "p": p.ravel()})
+                            "qa": q.ravel(), "qb": q.T.ravel(), "p": p.ravel(),
+                            "la": low.ravel(), "lb": low.T.ravel(), "ha": high.ravel(), "hb": high.T.ravel()})
 
     return run
 
@@ -171,17 +176,20 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     means = df.agg(*[F.avg(c).alias(c) for c in cols]).first()
     shift = [float(means[c]) if means[c] is not None else 0.0 for c in cols]
     staged = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    schema = "i long, j long, n double, sa double, sb double, qa double, qb double, p double"
+    schema = "i long, j long, n double, sa double, sb double, qa double, qb double, p double, " \
+             "la double, lb double, ha double, hb double"
     parts = staged.mapInPandas(_pair_moments(cols, shift), schema)
-    tot = parts.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ["n", "sa", "sb", "qa", "qb", "p"]])
+    tot = parts.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ["n", "sa", "sb", "qa", "qb", "p"]],
+                                      *[F.min(c).alias(c) for c in ["la", "lb"]], *[F.max(c).alias(c) for c in ["ha", "hb"]])
     n = F.col("n")
     cov = F.col("p") / n - (F.col("sa") / n) * (F.col("sb") / n)
     var_a = F.col("qa") / n - F.pow(F.col("sa") / n, 2)
     var_b = F.col("qb") / n - F.pow(F.col("sb") / n, 2)
-    r = F.when((n >= 2) & (var_a > 0) & (var_b > 0), cov / F.sqrt(var_a * var_b))
+    varies = (F.col("la") < F.col("ha")) & (F.col("lb") < F.col("hb"))  # a rounded variance need not be 0
+    r = F.when((n >= 2) & varies & (var_a > 0) & (var_b > 0), cov / F.sqrt(var_a * var_b))
     names = F.array(*[F.lit(c) for c in cols])
     out = tot.where(F.col("i") != F.col("j")).select(
         F.element_at(names, F.col("i").cast("int") + 1).alias("col_a"),
         F.element_at(names, F.col("j").cast("int") + 1).alias("col_b"),
-        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)).alias("corr"))
+        F.when(r.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))).alias("corr"))
     return out

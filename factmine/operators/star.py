@@ -50,6 +50,7 @@ class Star:
     fact_key: str
     dims: dict[str, tuple[DataFrame, str]] = field(default_factory=dict)
     foreign_keys: dict[str, str] = field(default_factory=dict)
+    held: list[DataFrame] = field(default_factory=list)  # persisted tables behind them
 
 
 def check_star_keys(star: Star, fact_name: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from factmine.operators.joins import checked_broadcast, nearest_join
 from factmine.plans.warehouse import checked_custody, current_custody, date_dimension, parse_places, parse_weights
 from factmine.session import scratch_path
+from factmine.sources.files import path_exists
 from factmine.sources.tables import load_table, table_path
 from factmine.streaming.custody import (RAW_SCHEMA, arrivals_by_day, feed_stream, run_stream, total_parts,
                                         version_deltas, version_sets, write_part)
@@ -88,7 +89,7 @@ def ingest_feed(spark: SparkSession, feed: str, weights_raw: DataFrame, date_row
 
     run_stream(feed_stream(spark, feed, files_per_batch), handle, os.path.join(work_dir, "checkpoint"),
                max_batches=max_batches)
-    if not os.path.isdir(landing.removeprefix("file:")):
+    if not path_exists(spark, landing):
         return spark.createDataFrame([], StructType([f for f in RAW_SCHEMA.fields if f.name != "source_file"]))
     raw = spark.read.parquet(landing).select(*RAW_SCHEMA.fieldNames())
     checked = checked_custody(current_custody(raw), parse_weights(weights_raw), date_rows)

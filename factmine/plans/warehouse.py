@@ -23,7 +23,7 @@ from factmine.operators.olap import (conditional_share, cube_aggregate, dense_ax
 from factmine.operators.ordering import position_column
 from factmine.operators.star import Star, build_dimension, check_star_keys, fact_with_keys, latest_version
 from factmine.session import scratch_path
-from factmine.sources.files import parse_json_objects, write_csv_tables, read_csv_tables
+from factmine.sources.files import json_object, parse_json_objects, write_csv_tables, read_csv_tables
 from factmine.sources.tables import load_table
 
 # Which weight file maps which category column.
@@ -159,20 +159,22 @@ def build_star(spark: SparkSession, sf_dir: str) -> Star:
                 dims={"participant": (participant, "participant_id"), "gun": (gun, "gun_id"),
                       "geography": (geography, "geo_id"), "date": (date, "date_id")},
                 foreign_keys={"participant": "participant_id", "gun": "gun_id", "geography": "geo_id",
-                              "date": "date_id"})
+                              "date": "date_id"}, held=[valid])
 
 
 def write_star(star: Star, path: str) -> None:
-    """Write the dimensions, then the fact partitioned by year (no orphan keys are written)."""
+    """Write the dimensions, then the fact partitioned by year; a fact row without a key or a date stops the job."""
     date = star.dims["date"][0]
     for name, (dim, _) in star.dims.items():
         dim.write.mode("overwrite").parquet(os.path.join(path, name))
-    fact = star.fact
-    for name, fk in star.foreign_keys.items():
-        dim, key = star.dims[name]
-        fact = fact.join(dim.select(F.col(key).alias(fk)), fk, "left_semi")
-    (fact.join(F.broadcast(date.select(F.col("date_id"), "year")), "date_id")
-     .repartition("year").write.mode("overwrite").partitionBy("year").parquet(os.path.join(path, "custody")))
+    fact = star.fact.join(F.broadcast(date.select(F.col("date_id"), "year")), "date_id", "left")  # one row a day
+    missing = F.col("year").isNull()
+    for fk in star.foreign_keys.values():
+        missing = missing | F.col(fk).isNull()
+    orphan = F.raise_error(F.concat(F.lit("fact row without a dimension row: "), F.col(star.fact_key))).cast("int")
+    fact = fact.withColumn("year", F.when(missing, orphan).otherwise(F.col("year")))
+    # Rebalancing splits a large year over as many tasks as it needs.
+    (fact.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(os.path.join(path, "custody")))
 
 
 def read_star(spark: SparkSession, path: str) -> Star:
@@ -184,23 +186,32 @@ def read_star(spark: SparkSession, path: str) -> Star:
     return Star(fact, "custody_id", dims, {n: k for n, (_, k) in dims.items()})
 
 
-_STARS: dict[tuple[str, str], str] = {}
+_STARS: dict[tuple, str] = {}
+STAR_INPUTS = ("custody_raw", "gravity_weights", "city_places", "date_rows")
+
+
+def input_state(spark: SparkSession, sf_dir: str) -> tuple:
+    """Number of files, their size and latest change for each table behind the star."""
+    meta = F.col("_metadata")
+    return tuple(tuple(load_table(spark, sf_dir, name).select(
+        meta["file_path"].alias("path"), meta["file_size"].alias("size"), meta["file_modification_time"].alias("at"))
+        .distinct().agg(F.count("*"), F.sum("size"), F.max("at")).first()) for name in STAR_INPUTS)
 
 
-def star_tables(spark: SparkSession, sf_dir: str) -> Star:
-    """The written star for ``sf_dir`` in this application, built on first use.
+def star_tables(spark: SparkSession, sf_dir: str, rebuild: bool = False) -> Star:
+    """The written star for ``sf_dir`` in this application, built on first use and after any change of its input.
 
     Reports share one star per application and input folder, as a warehouse would: the
     build writes Parquet under the shared scratch folder and every report reads it.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(sf_dir))
-    path = _STARS.get(key)
+    key = (spark.sparkContext.applicationId, sf_dir, input_state(spark, sf_dir))
+    path = None if rebuild else _STARS.get(key)
     if path is None:
         path = scratch_path(spark, "star")
         star = build_star(spark, sf_dir)
         write_star(star, path)
-        for dim, _ in star.dims.values():
-            dim.unpersist()
+        for table in [*star.held, *(dim for dim, _ in star.dims.values())]:
+            table.unpersist()
         _STARS[key] = path
     return read_star(spark, path)
 
@@ -223,7 +234,7 @@ def parse_gravity_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def broken_weight_files(raw: DataFrame) -> DataFrame:
     """Names of weight files whose text is not one JSON object mapping categories to integers."""
-    parsed = F.from_json("json_text", "map<string,bigint>")
+    parsed = json_object("json_text")
     whole = F.exists(F.map_values(parsed), lambda v: v.isNull())
     return raw.where(parsed.isNull() | whole).select("dict_name")
 
@@ -278,8 +289,8 @@ def build_geography_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def build_custody_star(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Writes the five star tables (fact partitioned by year) and returns the fact read back."""
-    return star_tables(spark, sf_dir).fact
+    """Writes the five star tables anew (fact partitioned by year) and returns the fact read back."""
+    return star_tables(spark, sf_dir, rebuild=True).fact
 
 
 def check_star_keys_query(spark: SparkSession, sf_dir: str) -> DataFrame:

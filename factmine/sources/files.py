@@ -9,13 +9,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
+#: What stands for null in CSV files, so that an empty text stays one.
+NULL_TEXT = "\\N"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists in whichever file system it names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def json_object(text: str, value_type: str = "bigint"):
+    """The map in a text column that is one JSON object; null for any other text, such as two objects."""
+    found = F.from_json(F.concat(F.lit("["), F.col(text), F.lit("]")), f"array<map<string,{value_type}>>")
+    return F.when(F.size(found) == 1, found[0])
+
+
 def parse_json_objects(df: DataFrame, name_col: str, text_col: str, value_type: str = "bigint") -> DataFrame:
     """One row per (name, key, value) of a JSON object held as text in ``text_col``.
 
     Key text is kept exactly (no trimming or case change); layout and key order do not
     matter. Text that is not one JSON object yields no rows.
     """
-    parsed = df.select(F.col(name_col), F.from_json(F.col(text_col), f"map<string,{value_type}>").alias("_m"))
+    parsed = df.select(F.col(name_col), json_object(text_col, value_type).alias("_m"))
     return parsed.select(F.col(name_col), F.explode("_m").alias("key", "value"))
 
 
@@ -43,7 +59,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, rejects: str |
 def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8") -> None:
     """Header CSV, overwriting; values with commas or quotes are quoted."""
     (df.write.mode("overwrite").option("header", True).option("encoding", encoding)
-     .option("quoteAll", False).option("escape", '"').csv(path))
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("nullValue", NULL_TEXT).option("emptyValue", '""').option("quoteAll", False).option("escape", '"').csv(path))
 
 
 def write_csv_tables(tables: dict[str, DataFrame], out_dir: str) -> None:
@@ -52,7 +69,8 @@ def write_csv_tables(tables: dict[str, DataFrame], out_dir: str) -> None:
 
 
 def read_csv_tables(spark: SparkSession, schemas: dict[str, StructType], out_dir: str) -> dict[str, DataFrame]:
-    return {name: spark.read.option("header", True).option("escape", '"').schema(schema)
+    return {name: spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+            .option("nullValue", NULL_TEXT).option("emptyValue", "").schema(schema)
             .csv(os.path.join(out_dir, name)) for name, schema in schemas.items()}
 
 

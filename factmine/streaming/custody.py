@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
+from factmine.sources.files import path_exists
+
 RAW_SCHEMA = StructType([
     StructField("custody_id", LongType()),
     StructField("participant_age_group", StringType()),
@@ -123,7 +125,7 @@ def arrivals_by_day(spark: SparkSession, feed: str, dates_raw: DataFrame, work_d
 
 def total_parts(spark: SparkSession, parts: str, keys: list[str], values: list[str], schema: str) -> DataFrame:
     """Sum the per-batch parts by ``keys``; an empty result when no batch has run."""
-    if not os.path.isdir(parts.removeprefix("file:")):
+    if not path_exists(spark, parts):
         return spark.createDataFrame([], schema)
     df = spark.read.parquet(parts)
     return df.groupBy(*keys).agg(*[F.sum(v).cast("long").alias(v) for v in values])
