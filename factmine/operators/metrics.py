@@ -79,6 +79,24 @@ def roc_curve(df: DataFrame, by: list[str], label: str, score: str, positive=1)
     return origin.unionByName(steps)
 
 
+def threshold_sweep(df: DataFrame, by: list[str], label: str, score: str, positive=1) -> DataFrame:
+    """(threshold, tp, fp, precision, recall, f1) per group at each distinct score.
+
+    A row is predicted positive when its score is at least the threshold. A share without a denominator is 0.
+    """
+    counts = running_sums(score_counts(df, by, label, score, positive), by, score, ["_p", "_n"], descending=True)
+    totals = counts.groupBy(*by).agg(F.sum("_p").alias("_pos_total"))
+    tp, fp, positives = (F.col(c).cast("double") for c in ("cum__p", "cum__n", "_pos_total"))
+
+    def share(part, whole):
+        return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+
+    return join_null_safe(counts, totals, by).select(
+        *by, F.col(score).alias("threshold"), F.col("cum__p").cast("long").alias("tp"),
+        F.col("cum__n").cast("long").alias("fp"), share(tp, tp + fp).alias("precision"),
+        share(tp, positives).alias("recall"), share(2 * tp, tp + fp + positives).alias("f1"))
+
+
 def auc_all(df: DataFrame, by: list[str], label: str, score: str, positive=1) -> DataFrame:
     """Positives, negatives and the AUC by trapezoids, concordant pairs and rank sums.
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factmine.operators.metrics import auc_all, classification_report, confusion_counts, confusion_matrix, roc_curve
+from factmine.operators.metrics import (auc_all, classification_report, confusion_counts, confusion_matrix, roc_curve,
+                                        threshold_sweep)
 from factmine.operators.ordering import average_rank
 from factmine.sources.tables import load_table
 
@@ -41,6 +42,11 @@ def model_roc_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     return roc_curve(_scored(spark, sf_dir), ["model"], "label", "score", positive=1)
 
 
+def model_threshold_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Precision, recall and F1 per model at each distinct score, to choose where to cut."""
+    return threshold_sweep(_scored(spark, sf_dir), ["model"], "label", "score", positive=1)
+
+
 def model_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
     """AUC per model by trapezoids, concordant pairs and rank sums."""
     return auc_all(_scored(spark, sf_dir), ["model"], "label", "score", positive=1)

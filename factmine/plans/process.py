@@ -1,8 +1,8 @@
 """Process models (Petri nets and BPMN) stored as node and edge tables, one graph per model.
 
 Checks: key and duplicate validation, the structure of a workflow (one source, one sink,
-every node on a path between them), reachability from start and to end nodes, and
-strongly connected components.
+every node on a path between them), reachability from start and to end nodes,
+strongly connected components, and the soundness of Petri nets. BPMN models can be turned into such nets.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factmine.operators.graph import GROUP_EDGES, graph_edges, reach_flags, strong_components
+from factmine.operators.soundness import soundness
 from factmine.session import scratch_path
 from factmine.sources.tables import load_table
 
@@ -79,3 +80,48 @@ def process_strong_components(spark: SparkSession, sf_dir: str, limit: int = GRO
     """Strongly connected components of every graph, labelled by their smallest node id."""
     nodes, edges = _tables(spark, sf_dir)
     return strong_components(nodes, graph_edges(nodes, edges), limit)
+
+
+def workflow_soundness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per Petri net: whether it always finishes properly (sound) and never holds two tokens on a place (safe)."""
+    nodes, edges = _tables(spark, sf_dir)
+    return soundness(nodes.where(F.col("notation") == "pnml"), edges.where(F.col("kind") == "arc"))
+
+
+def bpmn_to_workflow_net(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The arcs of a Petri net for every BPMN model, so that its behaviour can be checked like that of other nets."""
+    nodes, edges = _tables(spark, sf_dir)
+    return workflow_net(nodes.where(F.col("notation") == "bpmn"), edges)
+
+
+def workflow_net(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(graph_id, node_id, input, output, place, direction): one row per arc between a place and a transition.
+
+    Every flow is a place. A node without incoming or outgoing sequence flows gets a start or end place. An
+    exclusive gateway is one transition per pair of input and output, any other node one per input that leads
+    to all outputs. A message flow also leads out of every transition of its source and into every one of its
+    target. Repeated flows count once; flows with an end outside the graph are left out.
+    """
+    nodes = nodes.groupBy("graph_id", "node_id").agg(F.min("kind").alias("kind"))
+    ends = nodes.select("graph_id", "node_id")
+    flows = edges.groupBy("graph_id", "src", "dst", "kind").agg(F.min("edge_id").alias("edge_id"))
+    for end in ("src", "dst"):
+        flows = flows.join(ends.withColumnRenamed("node_id", end), ["graph_id", end], "left_semi")
+    flows = flows.withColumn("place", F.concat(F.lit("flow:"), F.col("edge_id")))
+    sequence, messages = flows.where(F.col("kind") == "sequence_flow"), flows.where(F.col("kind") == MESSAGE_FLOW)
+
+    def sides(end: str, name: str, missing: str) -> DataFrame:
+        own = sequence.select("graph_id", F.col(end).alias("node_id"), F.col("place").alias(name))
+        return nodes.join(own, ["graph_id", "node_id"], "left").withColumn(
+            name, F.coalesce(name, F.concat(F.lit(missing), F.col("node_id"))))
+
+    key, choice = ["graph_id", "node_id"], F.col("kind") == "exclusive_gateway"
+    inputs, outputs = sides("dst", "input", "start:"), sides("src", "output", "end:").drop("kind")
+    paths = inputs.join(outputs, key).withColumn("place", F.col("output")).withColumn("output", F.when(choice, F.col("output")))
+    transitions = paths.select(*key, "input", "output").distinct()
+    return (paths.select(*key, "input", "output", "place", F.lit("out").alias("direction"))
+            .unionByName(transitions.withColumn("place", F.col("input")).withColumn("direction", F.lit("in")))
+            .unionByName(transitions.join(messages.select("graph_id", F.col("dst").alias("node_id"), "place"), key)
+                         .withColumn("direction", F.lit("in")))
+            .unionByName(transitions.join(messages.select("graph_id", F.col("src").alias("node_id"), "place"), key)
+                         .withColumn("direction", F.lit("out"))))

@@ -288,6 +288,25 @@ def build_geography_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
     return geography_dimension(valid_custody(spark, sf_dir, STAR_COLS), places)
 
 
+def custody_late_share_by_state(spark: SparkSession, sf_dir: str, days: int = 30) -> DataFrame:
+    """Per state and incident year, the share of valid custody rows that arrived over `days` days after the incident.
+
+    Rows are counted per place, date and arrival first, so the join with the states does not see a large incident's rows.
+    """
+    valid = valid_custody(spark, sf_dir, STAR_COLS)
+    places, _ = parse_places(load_table(spark, sf_dir, "city_places"))
+    states = geography_dimension(valid, places).select(*GEO_COLS, "state_name")
+    dates, _ = date_dimension(load_table(spark, sf_dir, "date_rows"))
+    dates = dates.groupBy("date_id").agg(F.min(F.make_date("year", "month", "day")).alias("incident_date"))
+    per = valid.groupBy(*GEO_COLS, F.col("date_fk").alias("date_id"), F.to_date("loaded_at").alias("arrived")).agg(
+        F.count("*").alias("rows"))
+    per = per.join(dates, "date_id", "left").join(states, GEO_COLS, "left")
+    late = F.date_diff("arrived", "incident_date") > days
+    out = per.groupBy("state_name", F.year("incident_date").alias("year")).agg(
+        F.sum("rows").alias("custody_count"), F.sum(F.when(late, F.col("rows")).otherwise(0)).alias("late_count"))
+    return out.withColumn("late_share", F.col("late_count") / F.col("custody_count"))
+
+
 def build_custody_star(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Writes the five star tables anew (fact partitioned by year) and returns the fact read back."""
     return star_tables(spark, sf_dir, rebuild=True).fact
