@@ -82,3 +82,15 @@ SELECT score_id, model, score,
   rank() OVER (PARTITION BY model ORDER BY score) + (count(*) OVER (PARTITION BY model, score) - 1) / 2.0 AS rank
 FROM scored_cases WHERE score IS NOT NULL
 """
+
+MODEL_THRESHOLD_SWEEP = _SCORED + """,
+t AS (SELECT DISTINCT model, score AS threshold FROM s),
+c AS (
+  SELECT t.model, t.threshold, count(*) FILTER (WHERE s.label = 1 AND s.score >= t.threshold) AS tp,
+    count(*) FILTER (WHERE s.label <> 1 AND s.score >= t.threshold) AS fp, count(*) FILTER (WHERE s.label = 1) AS positives
+  FROM t JOIN s ON s.model IS NOT DISTINCT FROM t.model GROUP BY ALL
+)
+SELECT model, threshold, tp, fp, coalesce(tp / nullif(tp + fp, 0), 0) AS precision,
+  coalesce(tp / nullif(positives, 0), 0) AS recall, coalesce(2 * tp / nullif(tp + fp + positives, 0), 0) AS f1
+FROM c
+"""

@@ -59,3 +59,25 @@ r(a, b) AS (SELECT node_id, node_id FROM process_nodes UNION SELECT r.a, e.dst F
 c AS (SELECT x.a AS node_id, min(x.b) AS component FROM r x JOIN r y ON y.a = x.b AND y.b = x.a GROUP BY x.a)
 SELECT node_id, component, count(*) OVER (PARTITION BY component) AS size FROM c
 """
+
+BPMN_TO_WORKFLOW_NET = """
+WITH n AS (SELECT DISTINCT graph_id, node_id, kind FROM process_nodes WHERE notation = 'bpmn'),
+f AS (
+  SELECT e.graph_id, e.src, e.dst, e.kind, 'flow:' || min(e.edge_id) AS place
+  FROM process_edges e JOIN n a ON a.graph_id = e.graph_id AND a.node_id = e.src
+  JOIN n b ON b.graph_id = e.graph_id AND b.node_id = e.dst GROUP BY ALL
+),
+i AS (SELECT n.*, coalesce(f.place, 'start:' || n.node_id) AS input
+      FROM n LEFT JOIN f ON f.graph_id = n.graph_id AND f.dst = n.node_id AND f.kind = 'sequence_flow'),
+o AS (SELECT n.*, coalesce(f.place, 'end:' || n.node_id) AS output
+      FROM n LEFT JOIN f ON f.graph_id = n.graph_id AND f.src = n.node_id AND f.kind = 'sequence_flow'),
+t AS (
+  SELECT graph_id, node_id, input, output FROM i JOIN o USING (graph_id, node_id) WHERE i.kind = 'exclusive_gateway'
+  UNION ALL SELECT graph_id, node_id, input, NULL FROM i WHERE kind <> 'exclusive_gateway'
+)
+SELECT *, input AS place, 'in' AS direction FROM t
+UNION ALL SELECT *, output, 'out' FROM t WHERE output IS NOT NULL
+UNION ALL SELECT t.*, o.output, 'out' FROM t JOIN o USING (graph_id, node_id) WHERE t.output IS NULL
+UNION ALL SELECT t.*, f.place, 'in' FROM t JOIN f ON f.graph_id = t.graph_id AND f.dst = t.node_id AND f.kind = 'message_flow'
+UNION ALL SELECT t.*, f.place, 'out' FROM t JOIN f ON f.graph_id = t.graph_id AND f.src = t.node_id AND f.kind = 'message_flow'
+"""

@@ -225,3 +225,15 @@ UNION ALL SELECT 'gun', count(*) FROM gun
 UNION ALL SELECT 'geography', count(*) FROM geography
 UNION ALL SELECT 'date', count(*) FROM dates
 """
+
+CUSTODY_LATE_SHARE_BY_STATE = STAR_CTES + """,
+arrivals AS (
+  SELECT o.state_name, CAST(d.year AS INT) AS year,
+    CAST(v.loaded_at AS DATE) - make_date(d.year, d.month, d.day) > 30 AS late
+  FROM valid v JOIN (SELECT DISTINCT * FROM dates) d ON d.date_id = v.date_fk
+  JOIN geography o ON o.latitude IS NOT DISTINCT FROM v.latitude AND o.longitude IS NOT DISTINCT FROM v.longitude
+)
+SELECT state_name, year, count(*) AS custody_count, count(*) FILTER (WHERE late) AS late_count,
+  count(*) FILTER (WHERE late) / count(*) AS late_share
+FROM arrivals GROUP BY state_name, year
+"""
