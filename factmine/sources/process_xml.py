@@ -17,6 +17,7 @@ PNML_NODES = {"place": "place", "transition": "transition"}
 BPMN_NODES = {
     "bpmn:startEvent": "start_event", "bpmn:endEvent": "end_event", "bpmn:task": "task",
     "bpmn:exclusiveGateway": "exclusive_gateway", "bpmn:parallelGateway": "parallel_gateway",
+    "bpmn:eventBasedGateway": "event_based_gateway", "bpmn:boundaryEvent": "boundary_event",
     "bpmn:intermediateCatchEvent": "intermediate_event", "bpmn:intermediateThrowEvent": "intermediate_event",
 }
 BPMN_EDGES = {"bpmn:sequenceFlow": "sequence_flow", "bpmn:messageFlow": "message_flow"}

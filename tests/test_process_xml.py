@@ -72,3 +72,12 @@ def test_bpmn_flows_and_reachability(spark):
                          (nodes.kind == "end_event").alias("bwd_seed"))
     flags = {r.node_id: (r.forward, r.backward) for r in reach_flags(seeds, e).collect()}
     assert all(f and b for f, b in flags.values())
+
+
+def test_flows_from_boundary_events_and_event_gateways_have_both_ends(spark, tmp_path):
+    model = BPMN.replace('<bpmn:exclusiveGateway id="g1"/>', '<bpmn:eventBasedGateway id="g1"/><bpmn:boundaryEvent id="b1" attachedToRef="t2"/>')
+    model = model.replace('sourceRef="g1" targetRef="ghost"', 'sourceRef="b1" targetRef="e2"')
+    (tmp_path / "late.bpmn").write_text(model)
+    nodes, edges = read_process_graphs(spark, str(tmp_path), "bpmn")
+    assert {"event_based_gateway", "boundary_event"} <= {r.kind for r in nodes.collect()}
+    assert graph_edges(nodes, edges).count() == edges.count() == 7
