@@ -14,9 +14,12 @@ from factmine.llm.exact_copies import exact_copies
 from factmine.llm.main_text import main_text
 from factmine.llm.near_copies import near_copies
 from factmine.llm.quality import fit_quality
+from factmine.llm.ranked_search import ranked_documents
 from factmine.llm.repeated_lines import drop_repeated_lines
 from factmine.llm.repeated_spans import drop_repeated_spans
+from factmine.llm.source_divergence import source_divergence
 from factmine.llm.token_files import file_starts, read_token_files, write_token_files
+from factmine.llm.toxicity import fit_toxicity
 from factmine.session import ensure_checkpoint_dir
 from factmine.sources.tables import load_table
 
@@ -87,3 +90,22 @@ def good_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark passage, with the passage and the share of it that they cover."""
     return benchmark_overlap(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
+    """The chance of every document to be toxic. A third of the documents never teach the model, so that it can be tested."""
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1, F.lit(False))
+    docs = load_table(spark, folder, "documents").select("doc_id", "text")
+    model = fit_toxicity(docs, load_table(spark, folder, "labels").where(~held_out))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+                                    (F.col("toxicity") >= threshold).cast("int").alias("predicted"), "toxic_spans")
+
+
+def source_word_use(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that mark each source."""
+    return source_divergence(load_table(spark, folder, "documents"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return ranked_documents(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark"))

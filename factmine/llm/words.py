@@ -23,6 +23,13 @@ WORD_BASE = np.uint64(0xD6E8FEB86659FD93)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+#: Bytes that separate terms of letters and digits, or of letters alone; all characters beyond ASCII count as letters.
+NO_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+NO_LETTER = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
+
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits (a bijection)."""
@@ -105,13 +112,13 @@ def slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int,
         first = until
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Words of the texts data[offsets[i]:offsets[i + 1]]; none spans two texts."""
+def find_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = _SPACE) -> Words:
+    """Words of the texts data[offsets[i]:offsets[i + 1]], cut at the separating bytes; none spans two texts."""
     offsets = offsets - offsets[0]
     edge = np.ones(len(data) + 1, bool)
     edge[1:] = False
     edge[offsets] = True
-    solid = ~_SPACE[data]
+    solid = ~separators[data]
     begins = solid.copy()
     begins[1:] &= ~solid[:-1] | edge[1:-1]
     finishes = solid.copy()
@@ -120,6 +127,17 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(data, starts, ends, np.searchsorted(starts, offsets))
 
 
+def find_terms(texts: pa.Array, separators: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, pa.Array]]:
+    """For each slice of texts: first and end text, the bounds of each text's terms, and all terms, A-Z lower-cased."""
+    data, offsets = text_buffer(texts)
+    for a, b in slices(offsets, size):
+        words = find_words(data[offsets[a]:offsets[b]], offsets[a:b + 1], separators)
+        cuts = np.zeros(2 * len(words.starts) + 1, np.int32)  # a term, the gap behind it, the next term ...
+        cuts[:-1:2], cuts[1::2], cuts[-1] = words.starts, words.ends, words.ends[-1] if len(words.ends) else 0
+        both = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(_LOWER[words.data]))
+        yield a, b, words.bounds, both.take(pa.array(np.arange(0, len(both), 2)))
+
+
 def window_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every run of `size` words inside one text, and the index of its first word."""
     ends = np.repeat(bounds[1:], np.diff(bounds))
