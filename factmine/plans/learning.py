@@ -12,6 +12,7 @@ MLlib, whose estimators are distributed.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 import numpy as np
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression,
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factmine.operators.graph import connected_components
+from factmine.operators.linkage import cut_clusters, merge_history
 from factmine.operators.neighbours import (core_forest, nearest, silhouette, smallest_label_within,
                                            within_radius_counts)
 from factmine.operators.ordering import position_column
@@ -177,104 +179,25 @@ def kmeans_elbow_sweep(spark: SparkSession, sf_dir: str, ks: range = range(2, 21
 
 # ---------------------------------------------------------------- hierarchical
 
-def _linkage(points: np.ndarray, weights: np.ndarray, method: str):
-    """Agglomerative merges of weighted points by the Lance–Williams update; returns merges."""
-    n = len(points)
-    diff = points[:, None, :] - points[None, :, :]
-    d = np.sqrt((diff * diff).sum(axis=2))
-    if method == "ward":
-        w = weights
-        d = np.sqrt(2 * (w[:, None] * w[None, :]) / (w[:, None] + w[None, :])) * d
-    np.fill_diagonal(d, np.inf)
-    size = weights.astype(float).copy()
-    active = np.ones(n, bool)
-    ids = list(range(n))
-    merges = []
-    next_id = n
-    for _ in range(n - 1):
-        flat = int(np.argmin(d))
-        i, j = divmod(flat, n)
-        if i > j:
-            i, j = j, i
-        dij = d[i, j]
-        si, sj = size[i], size[j]
-        if method == "single":
-            new = np.minimum(d[i], d[j])
-        elif method == "complete":
-            new = np.maximum(d[i], d[j])
-        elif method == "average":
-            new = (si * d[i] + sj * d[j]) / (si + sj)
-        else:
-            sk = size
-            new = np.sqrt(((si + sk) * d[i] ** 2 + (sj + sk) * d[j] ** 2 - sk * dij ** 2) / (si + sj + sk))
-        merges.append((ids[i], ids[j], float(dij), float(si + sj)))
-        d[i, :] = new
-        d[:, i] = new
-        d[i, i] = np.inf
-        d[j, :] = np.inf
-        d[:, j] = np.inf
-        active[j] = False
-        size[i] = si + sj
-        ids[i] = next_id
-        next_id += 1
-    return merges
-
-
-def hierarchical_clusters(df: DataFrame, id_col: str, vec: str, k: int, method: str = "ward",
-                          max_leaves: int = 512, seed: int = SEED):
-    """(labels, merges): rows cut into k agglomerative clusters, and the merge history.
-
-    Spark reduces the rows to at most ``max_leaves`` weighted leaves (each row is its own
-    leaf when there are few rows, which makes the result exact; otherwise k-means
-    micro-clusters); the leaves are merged on the driver and the labels joined back.
+LINKAGES = ("single", "complete", "average", "ward")
+
+
+def recordings_merge_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every merge of the recordings' hierarchical clustering for each linkage, down to one cluster.
+
+    A cluster is named by its smallest recording id; the merged cluster keeps the name in ``left``.
     """
-    spark = df.sparkSession
-    n = df.count()
-    if n <= max_leaves:
-        leaves = df.select(F.col(id_col).alias("leaf"), F.col(vec).alias("centre"), F.lit(1).alias("weight"))
-        assign = df.select(id_col, F.col(id_col).alias("leaf"))
-    else:
-        model = KMeans(k=max_leaves, seed=seed, featuresCol="_f").fit(df.select(array_to_vector(vec).alias("_f")))
-        assigned = model.transform(df.withColumn("_f", array_to_vector(vec))).select(
-            id_col, F.col("prediction").cast("long").alias("leaf"), vec)
-        leaves = assigned.groupBy("leaf").agg(F.count(F.lit(1)).alias("weight"),
-                                             F.array(*[F.avg(F.col(vec)[i]) for i in range(len(
-                                                 model.clusterCenters()[0]))]).alias("centre"))
-        assign = assigned.select(id_col, "leaf")
-    leaf_rows = leaves.orderBy("leaf").collect()
-    keys = [r.leaf for r in leaf_rows]
-    pts = np.array([r.centre for r in leaf_rows], dtype=float)
-    wts = np.array([r.weight for r in leaf_rows], dtype=float)
-    merges = _linkage(pts, wts, method)
-    parent = {}
-    for step, (a, b, _, _) in enumerate(merges[: len(keys) - k]):
-        parent[a] = len(keys) + step
-        parent[b] = len(keys) + step
-
-    def root(v):
-        while v in parent:
-            v = parent[v]
-        return v
-
-    roots = [root(i) for i in range(len(keys))]
-    order = {r: c for c, r in enumerate(sorted(set(roots), key=lambda r: min(
-        keys[i] for i in range(len(keys)) if roots[i] == r)))}
-    labels = spark.createDataFrame([(keys[i], order[roots[i]]) for i in range(len(keys))],
-                                   "leaf long, cluster int")
-    # One row per leaf: at most max_leaves rows.
-    out = assign.join(F.broadcast(labels), "leaf").select(id_col, "cluster")
-    history = spark.createDataFrame([(s, int(a), int(b), d, int(w)) for s, (a, b, d, w) in enumerate(merges)],
-                                    "step int, left long, right long, distance double, size long")
-    return out, history
+    z = z_rows(spark, sf_dir)
+    parts = [merge_history(z, "rec_id", "z", linkage).select(F.lit(linkage).alias("linkage"), "*") for linkage in LINKAGES]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def hierarchical_cluster_recordings(spark: SparkSession, sf_dir: str, k: int = 4, method: str = "ward",
                                     history_dir: str | None = None) -> DataFrame:
-    """Agglomerative clusters of the recordings cut at k; the merge history is written aside."""
-    z = z_rows(spark, sf_dir)
-    labels, history = hierarchical_clusters(z, "rec_id", "z", k, method)
-    history.write.mode("overwrite").parquet(history_dir or scratch_path(spark, "linkage_history"))
-    return labels.withColumn("method", F.lit(method))
+    """Agglomerative clusters of the recordings cut at k, each named by its smallest id; the merge history is written aside."""
+    z, path = z_rows(spark, sf_dir), history_dir or scratch_path(spark, "linkage_history")
+    merge_history(z, "rec_id", "z", method).write.mode("overwrite").parquet(path)
+    return cut_clusters(z, "rec_id", spark.read.parquet(path), k).withColumn("method", F.lit(method))
 
 
 # ---------------------------------------------------------------- classifiers
