@@ -36,7 +36,7 @@ def lookup_join(fact: DataFrame, dim: DataFrame, on: list[tuple[str, str]], cols
                          *[F.col(c) for c in cols if c not in {d for _, d in on}])
     cond = [fact[f] == F.col(f"_lk_{d}") for f, d in on]
     flag = F.col(f"_lk_{on[0][1]}")
-    joined = fact.join(F.broadcast(renamed), cond, "left")
+    joined = fact.join(checked_broadcast(renamed), cond, "left")
     if on_miss == "drop":
         joined = joined.where(flag.isNotNull())
     elif on_miss == "error":

@@ -59,9 +59,12 @@ def part_sort_custom(spark: SparkSession, sf_dir: str) -> DataFrame:
                                                              "p_partkey")
 
 
-def _events(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One version per event id: the earliest timestamp, then user, then value (nulls last)."""
-    ev = load_table(spark, sf_dir, "events")
+def _events(spark: SparkSession, sf_dir: str, needed: tuple[str, ...] = ()) -> DataFrame:
+    """One version per event id: the earliest timestamp, then user, then value (nulls last).
+
+    Rows with a null in a ``needed`` column are left out before a version is picked.
+    """
+    ev = load_table(spark, sf_dir, "events").dropna(subset=list(needed)) if needed else load_table(spark, sf_dir, "events")
     key = F.struct(F.col("ts").isNull(), F.col("ts"), F.col("user_id").isNull(), F.col("user_id"),
                    F.col("value").isNull(), F.col("value"), F.col("event_type").isNull(), F.col("event_type"),
                    F.col("props").isNull(), F.col("props"))
@@ -71,10 +74,10 @@ def _events(spark: SparkSession, sf_dir: str) -> DataFrame:
 def event_interval_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per user, the greedy earliest-end-first non-overlapping event intervals.
 
-    An event spans [ts, ts + |value| seconds]; each event id counts once, in the version
-    the event loader keeps. Events without a user or a value have no interval.
+    An event spans [ts, ts + |value| seconds]. Rows without a user, time or value have no
+    interval; of the others each event id counts once, in the version the event loader keeps.
     """
-    ev = _events(spark, sf_dir).where(F.col("value").isNotNull() & F.col("user_id").isNotNull())
+    ev = _events(spark, sf_dir, ("user_id", "ts", "value"))
     ev = ev.select("event_id", "user_id", F.col("ts").alias("start"),
                    (F.col("ts") + F.make_dt_interval(secs=F.abs("value").cast("decimal(18,6)"))).alias("end"))
     return select_intervals(ev, "user_id", "start", "end", "event_id").select("event_id", "user_id", "start", "end")

@@ -29,7 +29,7 @@ def user_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     """(user_id, event_id, value, pos, n): each user's values numbered in time order."""
     ev = load_table(spark, sf_dir, "events").where(
         F.col("user_id").isNotNull() & F.col("ts").isNotNull() & F.col("value").isNotNull())
-    return positions(ev.select("user_id", "event_id", "ts", "value"), "user_id", ["ts", "event_id"], "ts")
+    return positions(ev.select("user_id", "event_id", "ts", "value"), "user_id", ["ts", "event_id", "value"], "ts")
 
 
 def events_series_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from factmine.operators.ordering import position_column
 from factmine.operators.star import Star, build_dimension, check_star_keys, fact_with_keys, latest_version
 from factmine.session import scratch_path
 from factmine.sources.files import json_object, parse_json_objects, write_csv_tables, read_csv_tables
-from factmine.sources.tables import load_table
+from factmine.sources.tables import load_table, table_path
 
 # Which weight file maps which category column.
 WEIGHT_FILES = {
@@ -191,11 +191,10 @@ STAR_INPUTS = ("custody_raw", "gravity_weights", "city_places", "date_rows")
 
 
 def input_state(spark: SparkSession, sf_dir: str) -> tuple:
-    """Number of files, their size and latest change for each table behind the star."""
-    meta = F.col("_metadata")
-    return tuple(tuple(load_table(spark, sf_dir, name).select(
-        meta["file_path"].alias("path"), meta["file_size"].alias("size"), meta["file_modification_time"].alias("at"))
-        .distinct().agg(F.count("*"), F.sum("size"), F.max("at")).first()) for name in STAR_INPUTS)
+    """Number, size and latest change of the files behind the star, from their listing alone."""
+    files = spark.read.format("binaryFile").load([table_path(sf_dir, name) for name in STAR_INPUTS])
+    return tuple(files.agg(F.count("path"), F.sum("length"), F.max("modificationTime"),
+                           F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first())
 
 
 def star_tables(spark: SparkSession, sf_dir: str, rebuild: bool = False) -> Star:

@@ -57,10 +57,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, rejects: str |
 
 
 def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8") -> None:
-    """Header CSV, overwriting; values with commas or quotes are quoted."""
+    """Header CSV, overwriting; values with commas or quotes are quoted. A null is an empty field, an empty text `""`."""
     (df.write.mode("overwrite").option("header", True).option("encoding", encoding)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("nullValue", NULL_TEXT).option("emptyValue", '""').option("quoteAll", False).option("escape", '"').csv(path))
+     .option("nullValue", "").option("emptyValue", '""').option("quoteAll", False).option("escape", '"').csv(path))
 
 
 def write_csv_tables(tables: dict[str, DataFrame], out_dir: str) -> None:
