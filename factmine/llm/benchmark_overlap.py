@@ -31,9 +31,9 @@ def tiled_words(item: np.ndarray, text: np.ndarray, seeds: list[tuple[int, int]]
             if free_item[i:i + shortest].all() and free_text[j:j + shortest].all():
                 later = length.get((i + 1, j + 1))
                 length[i, j] = shortest if later is None else later + 1
-        seeds = []
-        for (i, j), n in sorted(length.items(), key=lambda x: (-x[1], x[0])):
-            if free_item[i:i + n].all() and free_text[j:j + n].all():
+        seeds, longest = [], max(length.values(), default=0)
+        for (i, j), n in sorted(length.items()):
+            if n == longest and free_item[i:i + n].all() and free_text[j:j + n].all():
                 free_item[i:i + n] = free_text[j:j + n] = False
                 covered += n
             else:

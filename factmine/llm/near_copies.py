@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factmine.llm.bpe import gather
@@ -125,6 +125,11 @@ def link_groups(rows: DataFrame, linker: Callable[[pa.Table], list[tuple[int, in
     return rows.repartition("task").sortWithinPartitions("task").mapInArrow(run, "a long, b long")
 
 
+def row_key(id_column: str, text_column: str) -> Column:
+    """Tells rows apart whose ids are null or repeated; equal rows have one key."""
+    return F.xxhash64(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
+
+
 def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 5,
                 percent: int = 75, least_matches: int = 32) -> DataFrame:
     """Link documents whose shingle sets share at least `percent` of their union, and label the groups.
@@ -132,11 +137,12 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     Words are compared with A-Z lower-cased. A pair at exactly 75% agrees in fewer than 32 of 64 signature
     coordinates, and is missed, about three times in a million; a more similar pair far less often.
 
-    Returns doc_id, n_shingles, component_id (the smallest id that can be reached) and kept (whether that is
-    the row's own id), one row per input row. A null text or one without words has no shingles and stands alone.
+    Returns doc_id, n_shingles, component_id (the smallest id that can be reached), kept (whether that is
+    the row's own id) and `row_key`, one row per input row. A null text or one without words has no shingles and stands alone.
     Rows that repeat the smallest id are all kept. A null id is never a component's id unless all its ids are null.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
+    texts = texts.withColumn("row_key", row_key("doc_id", "text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,16 +152,16 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
                 nodes = [node_of(sets[a:b]) if b > a else None for a, b in zip(bounds, bounds[1:])]
                 raw = signatures(sets, bounds)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(done, n), pa.array(np.diff(bounds), pa.int64()),
+                    [batch.column("doc_id").slice(done, n), batch.column("row_key").slice(done, n), pa.array(np.diff(bounds), pa.int64()),
                      pa.array(nodes, pa.int64()), pa.array([x.tobytes() for x in raw], pa.binary())],
-                    ["doc_id", "n_shingles", "node", "signature"])
+                    ["doc_id", "row_key", "n_shingles", "node", "signature"])
                 done += n
 
-    described = texts.mapInArrow(describe, "doc_id long, n_shingles long, node long, signature binary")
+    described = texts.mapInArrow(describe, "doc_id long, row_key long, n_shingles long, node long, signature binary")
     ensure_checkpoint_dir(docs.sparkSession)
     described = described.checkpoint()
     nodes = described.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
+        F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,10 +188,10 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         return [(ids[a], ids[b]) for a, b in found]
 
     families = components(link_groups(in_blocks(lists, "pair", "node", "blocks"), link_signatures))
-    members = families.join(nodes.select("node", "doc_id", "n_shingles"), "node")
+    members = families.join(nodes.select("node", "row_key", "n_shingles"), "node")
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / FAMILY_BLOCK).alias("blocks"))
-    members = members.join(blocks, "component").select("component", "node", "blocks", "doc_id")
-    members = members.join(texts, "doc_id")
+    members = members.join(blocks, "component").select("component", "node", "blocks", "row_key")
+    members = members.join(texts.select("row_key", "text"), "row_key")
 
     def link_sets(table: pa.Table) -> list[tuple[int, int]]:
         sets = {}
@@ -219,4 +225,4 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     smallest = labelled.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("component_id"))
     joined = labelled.join(smallest, "label", "left")
     component = F.when(F.col("label").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return joined.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    return joined.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"), "row_key")

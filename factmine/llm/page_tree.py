@@ -8,6 +8,7 @@ from html.parser import HTMLParser
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("head script style noscript template svg iframe object title canvas".split())
+IN_HEAD = HIDDEN | {"meta", "link", "base"}
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q ruby s samp small span "
                    "strike strong sub sup time tt u var".split())
 #: An opening tag ends an open element of these kinds, up to the given containers.
@@ -48,7 +49,7 @@ class PageTree(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.nodes = [Node("page", -1, 0, set())]
+        self.nodes = [Node("", -1, 0, set())]  # no tag is called so
         self.blocks: list[tuple[int, list[str]]] = []
         self._open, self._hidden, self._links, self._fresh = [0], [], 0, True
         self.feed(html)
@@ -68,7 +69,7 @@ class PageTree(HTMLParser):
         return None
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag == "body":
+        if tag == "body" or self._hidden == ["head"] and tag not in IN_HEAD:  # an unclosed head ends here
             self._hidden.clear()
         if self._hidden or tag in HIDDEN:
             if tag in HIDDEN:

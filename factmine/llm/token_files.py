@@ -22,6 +22,8 @@ from factmine.llm.bpe import read_description, vocabulary
 
 #: Bytes of text whose records share a file. A reader holds one file at a time.
 FILE_TEXT_BYTES = 16 << 20
+#: Files whose starts are summed up in one task.
+FILE_GROUP = 10_000
 NO_ID = -(1 << 63)
 
 
@@ -113,7 +115,14 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_starts(spark: SparkSession, folder: str) -> DataFrame:
-    """For each file, the number of tokens in all files before it; one row a file, from the index."""
-    totals = spark.read.parquet(f"{folder}/index").groupBy("file").agg(F.sum("n_tokens").alias("tokens"))
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    return totals.select("file", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("file_start"))
+    """For each file, the number of tokens in all files before it; one row a file, from the index.
+
+    Files are ordered by the number in their name. Sums run within groups of FILE_GROUP files, then over groups.
+    """
+    number = F.regexp_extract("file", r"^part-(\d+)", 1).cast("long")
+    totals = spark.read.parquet(f"{folder}/index").groupBy("file").agg(F.sum("n_tokens").alias("tokens")).select(
+        "file", "tokens", number.alias("number"), F.floor(number / FILE_GROUP).alias("group"))
+    before = lambda window: F.coalesce(F.sum("tokens").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    groups = totals.groupBy("group").agg(F.sum("tokens").alias("tokens")).select("group", before(Window.orderBy("group")).alias("group_start"))
+    files = totals.select("file", "group", before(Window.partitionBy("group").orderBy("number")).alias("start"))
+    return files.join(groups, "group").select("file", (F.col("group_start") + F.col("start")).alias("file_start"))

@@ -21,5 +21,5 @@ def test_pipeline(spark, tmp_path):
     out = corpus_pipeline.run(spark, str(tmp_path))
     assert out.columns == ["doc_id", "text", "lang", "source", "n_chars", "ids"]
     kept = sorted((r.doc_id for r in out.collect()), key=str)
-    # 0 and 5 have copies with larger ids; 101 is near 1; 102 leaks; 103 shouts; 104 is empty
-    assert kept == sorted([*(i for i in range(60) if i not in (0, 5)), 100, 105, None], key=str)
+    # 0 and 5 have copies with larger ids; 101 is near 1 and the last near 6; 102 leaks; 103 shouts; 104 is empty
+    assert kept == sorted([*(i for i in range(60) if i not in (0, 5)), 100, 105], key=str)
