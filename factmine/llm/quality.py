@@ -13,12 +13,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from factmine.llm.bpe import with_column
 from factmine.llm.words import Words, find_words, mix, slices, text_buffer
+from factmine.session import scratch_path
 
 KEEP, REJECT, NONE = 1, 0, -1
 FEATURE_BITS = 16
@@ -79,6 +81,15 @@ def features(words: Words, offsets: np.ndarray, votes: dict[str, np.ndarray]) ->
     return both & ((1 << FEATURE_BITS) - 1), np.searchsorted(both >> FEATURE_BITS, np.arange(n + 1))
 
 
+def sparse_vectors(index: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Vectors that are 1 at the given features of each text, in the form in which Spark stores sparse vectors."""
+    n, at = len(bounds) - 1, pa.array(bounds, pa.int32())
+    parts = {"type": pa.array(np.zeros(n, np.int8)), "size": pa.array(np.full(n, 1 << FEATURE_BITS, np.int32)),
+             "indices": pa.ListArray.from_arrays(at, pa.array(index, pa.int32())),
+             "values": pa.ListArray.from_arrays(at, pa.array(np.ones(len(index))))}
+    return pa.StructArray.from_arrays(list(parts.values()), list(parts))
+
+
 def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
     """Probability that a document is good for each vote pattern (rows of KEEP, REJECT or NONE), by EM.
 
@@ -159,7 +170,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
                 names = ["doc_id", *votes]
                 if with_features:
                     index, bounds = features(words, at, votes)
-                    columns = [*batch.slice(a, b - a).columns[1:-1], pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(index, pa.int32())), *columns[1:]]
+                    columns = [*batch.slice(a, b - a).columns[1:-1], sparse_vectors(index, bounds), *columns[1:]]
                     names = ["reviewed", "features", *votes]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
@@ -177,18 +188,17 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
     drawn = F.pmod(F.xxhash64("doc_id", F.lit("training")), F.lit(1_000_000)) < int(share * 1_000_000)
     sample = texts.where(drawn).join(reviews, "doc_id", "left").select("doc_id", F.coalesce("reviewed", F.lit(NONE)).alias("reviewed"), "text")
     good = docs.sparkSession.createDataFrame(covered[[*LABELLERS, "good"]])
-    rows = sample.mapInArrow(lambda x: vote(x, True), f"reviewed int, features array<int>, {kinds}").join(
+    rows = sample.mapInArrow(lambda x: vote(x, True), f"reviewed int, features {VectorUDT.sqlType().simpleString()}, {kinds}").join(
         F.broadcast(good), list(LABELLERS))  # one row a pattern
-    to_vector = F.udf(lambda index: Vectors.sparse(1 << FEATURE_BITS, index, [1.0] * len(index)), VectorUDT())
-    rows = rows.select(to_vector("features").alias("features"), F.explode(F.array(
+    # Written with plain columns and read back as vectors, which costs no Python and survives lost executors.
+    path = scratch_path(docs.sparkSession, "training")
+    rows.select("features", "good").write.parquet(path)
+    rows = docs.sparkSession.read.schema(StructType().add("features", VectorUDT()).add("good", "double")).parquet(path)
+    rows = rows.select("features", F.explode(F.array(
         F.struct(F.lit(1.0).alias("label"), F.col("good").alias("weight")),
         F.struct(F.lit(0.0).alias("label"), (1 - F.col("good")).alias("weight")))).alias("target"))
-    rows = rows.select("features", "target.*").where("weight > 0.01").persist()
-    try:
-        if rows.select("label").distinct().count() < 2:
-            return QualityModel(np.zeros(1 << FEATURE_BITS), 1.0)
-        model = LogisticRegression(weightCol="weight", maxIter=25, regParam=3e-4, elasticNetParam=1.0,
-                                   standardization=False).fit(rows)
-    finally:
-        rows.unpersist()
+    rows = rows.select("features", "target.*").where("weight > 0.01")
+    if rows.select("label").distinct().count() < 2:
+        return QualityModel(np.zeros(1 << FEATURE_BITS), 1.0)
+    model = LogisticRegression(weightCol="weight", maxIter=25, regParam=3e-4, elasticNetParam=1.0, standardization=False).fit(rows)
     return QualityModel(model.coefficients.toArray(), model.intercept)
