@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from factmine.llm.words import slices, text_buffer
 
 #: Fragments that a worker keeps before it starts afresh.
-KEPT_FRAGMENTS = 400_000
+KEPT_FRAGMENTS = 250_000
 
 #: The split of text into words that byte-level vocabularies are trained with.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -96,7 +96,9 @@ class Vocabulary:
             for a, b in found:
                 at = at[(at <= a) | (at >= b)]
             at = np.concatenate([at, np.array(found, np.int64).ravel()])
-        return np.unique(np.concatenate([at, offsets]))
+        marked = np.zeros(len(data) + 1, bool)  # sorts and removes repeats at once
+        marked[at] = marked[offsets] = True
+        return np.flatnonzero(marked)
 
     def _learn(self, fresh: list[bytes]) -> None:
         """Encode new fragments in one call, a byte that no token joins between them."""
@@ -128,9 +130,9 @@ class Vocabulary:
             raw = part.tobytes()
             ends = cuts.tolist()
             pieces = [raw[i:j] for i, j in zip(ends, ends[1:])]
-            fresh = [x for x in dict.fromkeys(pieces) if x not in self._known]
+            fresh = set(pieces).difference(self._known)
             if fresh:
-                self._learn(fresh)
+                self._learn(list(fresh))
             slot = np.fromiter(map(self._known.__getitem__, pieces), np.int64, len(pieces))
             lengths = self._sizes[slot]
             total = np.concatenate([[0], np.cumsum(lengths)])

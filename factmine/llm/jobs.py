@@ -34,6 +34,13 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def send_small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Let the session send at most this many texts at a time to Python; the usual 10,000 take much memory on both sides."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= rows:
+        spark.conf.set(key, rows)
+
+
 def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the lines that three or more of them share; each such line stays in its last document."""
     rows = drop_repeated_lines(load_table(spark, folder, "documents"))
@@ -56,11 +63,12 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, read them back, and report each record's place and checksum."""
+    send_small_batches(spark)
     out = shared_folder(spark, "tokens")
     write_token_files(load_table(spark, folder, "documents"), out, default_tokenizer())
-    rows = read_token_files(spark, out).join(F.broadcast(file_starts(spark, out)), "file")  # one row a file
-    return rows.select("doc_id", (F.col("file_start") + F.col("tokens_before")).alias("start"), "n_tokens",
-                       F.crc32("ids").alias("ids_crc32"))
+    rows = read_token_files(spark, out).select("doc_id", "file", "tokens_before", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return rows.join(file_starts(spark, out), "file").select(
+        "doc_id", (F.col("file_start") + F.col("tokens_before")).alias("start"), "n_tokens", "ids_crc32")
 
 
 def document_span_dedup(spark: SparkSession, folder: str) -> DataFrame:
