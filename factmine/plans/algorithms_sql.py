@@ -89,11 +89,14 @@ HAVING count(DISTINCT term) = (SELECT count(DISTINCT term) FROM q q2 WHERE q2.qu
 
 # The greedy scan by (end, start, event_id): each kept interval is followed by the first later
 # interval in that order whose start is at or after its end.
-EVENT_INTERVAL_SELECTION = "WITH RECURSIVE " + EVENTS_CANONICAL + """,
+EVENT_INTERVAL_SELECTION = """WITH RECURSIVE e AS (
+  SELECT event_id, ts, user_id, value FROM events WHERE value IS NOT NULL AND user_id IS NOT NULL AND ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ts, user_id, value) = 1
+),
 iv AS (
   SELECT event_id, user_id, ts AS "start",
          ts + to_microseconds(CAST(CAST(abs(value) AS DECIMAL(18, 6)) * 1000000 AS BIGINT)) AS "end"
-  FROM e WHERE value IS NOT NULL AND user_id IS NOT NULL AND ts IS NOT NULL
+  FROM e
 ),
 sel AS (
   SELECT event_id, user_id, "start", "end" FROM (

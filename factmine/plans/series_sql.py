@@ -2,14 +2,14 @@
 
 _SERIES = """
 WITH s AS (
-  SELECT user_id, list(value ORDER BY ts, event_id) AS v
+  SELECT user_id, list(value ORDER BY ts, event_id, value) AS v
   FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL AND value IS NOT NULL
   GROUP BY user_id
 )"""
 
 EVENTS_SERIES_VECTORS = """
 WITH s AS (
-  SELECT user_id, value, row_number() OVER (PARTITION BY user_id ORDER BY ts, event_id) - 1 AS i,
+  SELECT user_id, value, row_number() OVER (PARTITION BY user_id ORDER BY ts, event_id, value) - 1 AS i,
          count(*) OVER (PARTITION BY user_id) AS n
   FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL AND value IS NOT NULL
 ),
