@@ -134,7 +134,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     drawn = F.pmod(F.xxhash64("_id", F.lit("toxic")), F.lit(1_000_000)) < F.when(F.col("toxic") == 1, int(1e6 * shares[1])).otherwise(int(1e6 * shares[0]))
     texts = docs.select(F.col(id_column).alias("_id"), F.col(text_column).cast("string").alias("text"))
     sample = texts.join(F.broadcast(reviews.where(drawn)), "_id").select("toxic", "text")  # as many rows as training_docs allows
-    sample = sample.repartition(FIT_TASKS, F.xxhash64("text")).checkpoint()
+    sample = sample.repartition(FIT_TASKS).checkpoint()
 
     def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
