@@ -88,8 +88,8 @@ def test_hierarchical_recovers_planted_groups(spark):
     df, _ = _planted(spark, 3)
     df = df.where("truth >= 0")
     for method in ("single", "complete", "average", "ward"):
-        labels, history = m.hierarchical_clusters(df, "id", "v", 3, method)
-        got = {r.id: r.cluster for r in labels.collect()}
+        history = m.merge_history(df, "id", "v", method).cache()
+        got = {r.id: r.cluster for r in m.cut_clusters(df, "id", history, 3).collect()}
         groups = {i // 40: set() for i in range(120)}
         for i, c in got.items():
             groups[i // 40].add(c)
@@ -97,10 +97,14 @@ def test_hierarchical_recovers_planted_groups(spark):
         assert history.count() == 119
 
 
-def test_hierarchical_micro_clusters_when_many_rows(spark):
-    df, _ = _planted(spark, 4)
-    labels, history = m.hierarchical_clusters(df.where("truth >= 0"), "id", "v", 3, "ward", max_leaves=30)
-    assert labels.count() == 120 and history.count() == 29
+def test_hierarchical_is_exact_when_many_rows(spark, monkeypatch):
+    """More rows than one task merges alone still give every merge."""
+    import factmine.operators.linkage as linkage
+    monkeypatch.setattr(linkage, "LAST_CLUSTERS", 60)
+    df = _planted(spark, 4)[0].where("truth >= 0")
+    history = m.merge_history(df, "id", "v", "ward").cache()
+    labels = m.cut_clusters(df, "id", history, 3)
+    assert labels.count() == 120 and history.count() == 119
     assert labels.select("cluster").distinct().count() == 3
 
 
