@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from factmine.operators.graph import connected_components
 from factmine.operators.linkage import cut_clusters, merge_history
-from factmine.operators.neighbours import (core_forest, nearest, silhouette, smallest_label_within,
+from factmine.operators.neighbours import (BLOCK_ROWS, core_forest, nearest, silhouette, smallest_label_within,
                                            within_radius_counts)
 from factmine.operators.ordering import position_column
 from factmine.plans.mining import (FEATURES, cleaned, encoded, feature_stats, recordings, standard_features,
@@ -86,28 +86,40 @@ def recordings_k_distance(spark: SparkSession, sf_dir: str, ks: tuple = (3, 5, 1
 
 # ---------------------------------------------------------------- density clusters
 
-def dbscan(df: DataFrame, id_col: str, vec: str, eps: float, min_samples: int) -> DataFrame:
-    """(id, cluster, kind): DBSCAN with the row itself counted as its own neighbour.
+def dbscan_settings(df: DataFrame, id_col: str, vec: str, settings: list[tuple[float, int]],
+                    block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """(setting, id, cluster, kind): DBSCAN for each numbered pair of a radius and a least number of neighbours.
 
-    Cores have at least ``min_samples`` rows within ``eps``; clusters are the connected
-    components of cores within ``eps``, labelled by their smallest core id; a border row
-    takes the smallest label among cores within ``eps``; the rest are noise (−1).
+    A row is its own neighbour. Cores have at least that many rows within the radius; clusters are the connected
+    components of cores within the radius, labelled by their smallest core id; a border row takes the smallest
+    label among cores within the radius; the rest are noise (−1). All settings share each search for near rows.
     """
-    counts = within_radius_counts(df, id_col, vec, eps)
-    flagged = df.select(id_col, vec).join(counts, id_col).withColumn("_core", F.col("neighbours") >= min_samples)
+    radii = [eps for eps, _ in settings]
+    counts = within_radius_counts(df, id_col, vec, radii, block_rows)
+    core = F.array(*[F.col("neighbours")[s] >= least for s, (_, least) in enumerate(settings)])
     ensure_checkpoint_dir(df.sparkSession)
-    flagged = flagged.checkpoint()
-    cores = flagged.where("_core").select(id_col, vec)
-    edges = core_forest(cores, id_col, vec, eps)
-    comps = connected_components(cores.select(F.col(id_col).alias("node_id")), edges)
-    labelled = cores.join(comps.withColumnRenamed("node_id", id_col), id_col).withColumnRenamed("component", "cluster")
-    others = flagged.where(~F.col("_core")).select(id_col, vec)
-    border = smallest_label_within(others, labelled, id_col, vec, "cluster", eps)
-    core_rows = labelled.select(id_col, "cluster", F.lit("core").alias("kind"))
-    rest = others.join(border, id_col, "left").select(
-        id_col, F.coalesce("cluster", F.lit(-1)).cast("long").alias("cluster"),
-        F.when(F.col("cluster").isNull(), "noise").otherwise("border").alias("kind"))
-    return core_rows.select(id_col, F.col("cluster").cast("long"), "kind").unionByName(rest)
+    flagged = df.select(id_col, vec).join(counts.select(id_col, core.alias("core")), id_col).checkpoint()
+    cores = flagged.where(F.exists("core", lambda x: x))
+    numbered = lambda row: F.struct("setting", F.col(row).alias("id"))  # a core of one setting
+    nodes = cores.select(id_col, F.posexplode("core").alias("setting", "_is")).where("_is").select(numbered(id_col).alias("node_id"))
+    edges = core_forest(cores, id_col, vec, radii, block_rows).select(numbered("src").alias("src"), numbered("dst").alias("dst"))
+    found = connected_components(nodes, edges).select(
+        "node_id.setting", F.col("node_id.id").alias(id_col), F.col("component.id").cast("long").alias("cluster"))
+    labels = found.groupBy(id_col).agg(F.map_from_entries(F.collect_list(F.struct("setting", "cluster"))).alias("_of"))  # one entry a setting
+    labels = labels.select(id_col, F.array(*[F.try_element_at("_of", F.lit(s)) for s in range(len(settings))]).alias("labels"))
+    others = flagged.where(F.exists("core", lambda x: ~x))
+    border = smallest_label_within(others, cores.join(labels, id_col), id_col, vec, "labels", radii, block_rows)
+    rest = others.select(id_col, F.posexplode("core").alias("setting", "_is")).where("not _is").join(
+        border, ["setting", id_col], "left").select(
+        "setting", id_col, F.coalesce("label", F.lit(-1)).cast("long").alias("cluster"),
+        F.when(F.col("label").isNull(), "noise").otherwise("border").alias("kind"))
+    return found.withColumn("kind", F.lit("core")).unionByName(rest)
+
+
+def dbscan(df: DataFrame, id_col: str, vec: str, eps: float, min_samples: int,
+           block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """(id, cluster, kind): DBSCAN with one setting, see ``dbscan_settings``."""
+    return dbscan_settings(df, id_col, vec, [(eps, min_samples)], block_rows).drop("setting")
 
 
 def dbscan_recordings(spark: SparkSession, sf_dir: str, eps: float = 1.5, min_samples: int = 8) -> DataFrame:
@@ -302,21 +314,23 @@ def dbscan_sweep(df: DataFrame, id_col: str, vec: str, eps_values: list[float],
                  label: str | None = None) -> DataFrame:
     """(eps, min_samples, clusters, noise, silhouette) for every parameter pair.
 
-    The silhouette counts noise as one more group, as the usual score does; each trial is
-    an exact DBSCAN run followed by an exact silhouette on the block-pair engine.
+    The silhouette counts noise as one more group, as the usual score does. All pairs share
+    one search for near rows; each then gets an exact silhouette.
     """
+    settings = [(float(eps), int(least)) for eps in eps_values for least in min_values]
+    ensure_checkpoint_dir(df.sparkSession)
+    labels = dbscan_settings(df, id_col, vec, settings).checkpoint()
+    stats = {r.setting: r for r in labels.groupBy("setting").agg(
+        F.count_distinct(F.when(F.col("cluster") >= 0, F.col("cluster"))).alias("clusters"),
+        F.count_if(F.col("cluster") < 0).alias("noise")).collect()}
     rows = []
-    for eps in eps_values:
-        for ms in min_values:
-            labels = dbscan(df, id_col, vec, eps, ms).cache()
-            stats = labels.agg(F.count_distinct(F.when(F.col("cluster") >= 0, F.col("cluster"))).alias("c"),
-                               F.count_if(F.col("cluster") < 0).alias("noise")).first()
-            sil = None
-            if stats.c >= 1 and labels.select("cluster").distinct().count() >= 2:
-                with_vec = df.select(id_col, vec).join(labels.select(id_col, "cluster"), id_col)
-                sil = silhouette(with_vec, id_col, vec, "cluster").agg(F.avg("s")).first()[0]
-            rows.append((float(eps), int(ms), int(stats.c), int(stats.noise), sil))
-            labels.unpersist()
+    for s, (eps, least) in enumerate(settings):
+        clusters, noise = (stats[s].clusters, stats[s].noise) if s in stats else (0, 0)
+        score = None
+        if clusters and clusters + (noise > 0) >= 2:
+            with_vec = df.select(id_col, vec).join(labels.where(F.col("setting") == s).select(id_col, "cluster"), id_col)
+            score = silhouette(with_vec, id_col, vec, "cluster").agg(F.avg("s")).first()[0]
+        rows.append((eps, least, clusters, noise, score))
     return df.sparkSession.createDataFrame(
         rows, "eps double, min_samples int, clusters int, noise bigint, silhouette double")
 

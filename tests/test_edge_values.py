@@ -41,8 +41,9 @@ def test_constant_column_has_no_correlation(spark):
 def test_labels_beyond_double_precision(spark):
     label = 2**60 + 1
     points = spark.createDataFrame([(1, [0.0]), (2, [9.0])], "id long, v array<double>")
-    cores = spark.createDataFrame([(3, [0.5], label)], "id long, v array<double>, label long")
-    assert [tuple(r) for r in smallest_label_within(points, cores, "id", "v", "label", 1.0).collect()] == [(1, label)]
+    cores = spark.createDataFrame([(3, [0.5], [None, label])], "id long, v array<double>, labels array<long>")
+    found = smallest_label_within(points, cores, "id", "v", "labels", [1.0, 1.0]).collect()
+    assert [tuple(r) for r in found] == [(1, 1, label)]
 
 
 def test_lookup_miss_stops_the_job(spark):

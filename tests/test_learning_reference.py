@@ -64,12 +64,10 @@ def _brute_dbscan(pts, eps, min_samples):
     return out
 
 
-def test_dbscan_matches_brute_force_across_blocks(spark, monkeypatch):
+def test_dbscan_matches_brute_force_across_blocks(spark):
     df, pts = _planted(spark)
     want = _brute_dbscan(pts, 1.2, 5)
-    import factmine.operators.neighbours as nb
-    monkeypatch.setattr(nb, "BLOCK_ROWS", 16)
-    got = {r.id: (r.cluster, r.kind) for r in m.dbscan(df, "id", "v", 1.2, 5).collect()}
+    got = {r.id: (r.cluster, r.kind) for r in m.dbscan(df, "id", "v", 1.2, 5, block_rows=16).collect()}
     assert got == {int(k): (int(v[0]), v[1]) for k, v in want.items()}
     assert len({c for c, k in got.values() if k == "core"}) == 3
 
