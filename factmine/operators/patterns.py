@@ -16,6 +16,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from factmine.session import ensure_checkpoint_dir
+
 
 def at_least(count: Column, total: Column, threshold: float) -> Column:
     """``count / total >= threshold`` in exact integer arithmetic."""
@@ -165,22 +167,28 @@ def rule_sweep(rules: DataFrame, support_step: float, support_steps: int, confid
         F.col("n_rules").cast("long"), F.col("n_item").cast("long"))
 
 
-def all_subsets(items: Column) -> Column:
-    """Every non-empty subset of a short item array, each in the array's own order."""
-    masks = F.sequence(F.lit(1), (F.pow(F.lit(2), F.size(items)) - 1).cast("int"))
-    return F.transform(masks, lambda m: F.filter(items, lambda x, i: m.bitwiseAND(F.pow(F.lit(2), i).cast("int")) != 0))
-
-
 def rule_predict(tx: DataFrame, rules: DataFrame, id_col: str, items: str = "items") -> DataFrame:
     """(id, consequent, lift, confidence) of the best rule whose antecedent each row contains.
 
-    Each row's item subsets are joined to the rules on the antecedent as an equi-join,
-    so the rule table needs no broadcast and rows are never paired with rules they do
-    not match. The best rule has the highest lift, then confidence, then the smallest
+    The antecedents, as sorted item lists, form a prefix tree. Each row walks it item by item: a join with the
+    tree's nodes drops every list that no antecedent begins with, so the work follows the matching prefixes and
+    not the subsets of the row. The best rule has the highest lift, then confidence, then the smallest
     consequent text. Rows with no matching rule are left out.
     """
-    subsets = tx.select(id_col, F.explode(all_subsets(F.array_sort(items))).alias("antecedent"))
-    hits = subsets.join(rules.select("antecedent", "consequent", "lift", "confidence"), "antecedent")
+    ensure_checkpoint_dir(tx.sparkSession)
+    rules = rules.where(F.size("antecedent") > 0).select(
+        F.array_sort("antecedent").alias("antecedent"), "consequent", "lift", "confidence").checkpoint()
+    begins = F.transform(F.sequence(F.lit(1), F.size("antecedent")), lambda n: F.slice("antecedent", 1, n))
+    nodes = rules.select(F.explode(begins).alias("prefix")).distinct()
+    deepest = rules.agg(F.max(F.size("antecedent"))).first()[0] or 0
+    here, rest = F.col("prefix"), F.col("rest")
+    longer = F.transform(rest, lambda x, i: F.struct(
+        F.concat(here, F.array(x)).alias("prefix"), F.slice(rest, i + 2, F.size(rest)).alias("rest")))
+    stay = F.array(F.struct(here.alias("prefix"), F.slice(rest, 1, 0).alias("rest")))
+    walk = tx.select(id_col, F.slice(items, 1, 0).alias("prefix"), F.array_sort(F.array_distinct(items)).alias("rest"))
+    for depth in range(deepest):
+        walk = walk.select(id_col, F.inline(F.concat(stay, longer) if depth else longer)).join(nodes, "prefix", "left_semi")
+    hits = walk.join(rules, F.col("prefix") == F.col("antecedent"))
     best = hits.groupBy(id_col).agg(F.min(F.struct(
         (-F.col("lift")).alias("_l"), (-F.col("confidence")).alias("_c"), F.col("consequent").alias("consequent"),
     )).alias("_b"))

@@ -95,10 +95,11 @@ def dbscan_settings(df: DataFrame, id_col: str, vec: str, settings: list[tuple[f
     label among cores within the radius; the rest are noise (−1). All settings share each search for near rows.
     """
     radii = [eps for eps, _ in settings]
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.select(id_col, vec).checkpoint()
     counts = within_radius_counts(df, id_col, vec, radii, block_rows)
     core = F.array(*[F.col("neighbours")[s] >= least for s, (_, least) in enumerate(settings)])
-    ensure_checkpoint_dir(df.sparkSession)
-    flagged = df.select(id_col, vec).join(counts.select(id_col, core.alias("core")), id_col).checkpoint()
+    flagged = df.join(counts.select(id_col, core.alias("core")), id_col).checkpoint()
     cores = flagged.where(F.exists("core", lambda x: x))
     numbered = lambda row: F.struct("setting", F.col(row).alias("id"))  # a core of one setting
     nodes = cores.select(id_col, F.posexplode("core").alias("setting", "_is")).where("_is").select(numbered(id_col).alias("node_id"))

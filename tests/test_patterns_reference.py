@@ -1,8 +1,10 @@
 """Pattern-mining jobs against brute-force subset counting, plus small literal cases."""
 
+import random
+
 import pytest
 
-from factmine.operators.patterns import (all_subsets, closed_maximal, frequent_itemsets, rule_predict,
+from factmine.operators.patterns import (closed_maximal, frequent_itemsets, rule_predict,
                                          single_consequent_rules, support_sweep)
 from factmine.plans import patterns as p
 from factmine.plans import patterns_sql as q
@@ -67,14 +69,27 @@ def test_rules_use_antecedent_support(spark):
     assert rules == {(("a",), "b"): 0.75, (("b",), "a"): 0.75, (("a",), "c"): 0.5}
 
 
-def test_subsets_and_best_rule(spark):
-    df = spark.createDataFrame([(["x", "y", "z"],)], "items array<string>")
-    subs = df.select(all_subsets("items").alias("s")).first().s
-    assert sorted(map(tuple, subs)) == sorted([("x",), ("y",), ("z",), ("x", "y"), ("x", "z"), ("y", "z"),
-                                               ("x", "y", "z")])
-    rules = df.sparkSession.createDataFrame(
+def test_best_rule(spark):
+    rules = spark.createDataFrame(
         [(["x"], "p", 2.0, 0.9), (["x", "y"], "q", 2.0, 0.95), (["w"], "r", 9.0, 1.0)],
         "antecedent array<string>, consequent string, lift double, confidence double")
-    tx = df.sparkSession.createDataFrame([(1, ["x", "y"]), (2, ["w"]), (3, ["v"])], "id int, items array<string>")
+    tx = spark.createDataFrame([(1, ["x", "y"]), (2, ["w"]), (3, ["v"])], "id int, items array<string>")
     got = {r.id: r.consequent for r in rule_predict(tx, rules, "id").collect()}
     assert got == {1: "q", 2: "r"}
+
+
+def test_best_rule_of_long_rows(spark):
+    """Rows of 40 items, which have far too many subsets to list, against trying every rule on every row."""
+    draw = random.Random(3)
+    items = [f"i{n:02d}" for n in range(60)]
+    rules = [(sorted(draw.sample(items, draw.randint(1, 6))), draw.choice("pqr"), draw.randint(1, 9) / 2, draw.randint(1, 4) / 4)
+             for _ in range(400)] + [([], "never", 99.0, 1.0)]
+    rows = [(n, draw.sample(items, 40)) for n in range(30)] + [(30, []), (31, ["i00", "i00"]), (32, None)]
+    want = {}
+    for n, has in rows:
+        hits = [(-lift, -confidence, then) for given, then, lift, confidence in rules if given and set(given) <= set(has or [])]
+        if hits:
+            want[n] = (min(hits)[2], -min(hits)[0], -min(hits)[1])
+    found = rule_predict(spark.createDataFrame(rows, "id int, items array<string>"), spark.createDataFrame(
+        rules, "antecedent array<string>, consequent string, lift double, confidence double"), "id")
+    assert {r.id: (r.consequent, r.lift, r.confidence) for r in found.collect()} == want
