@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from factmine.operators.joins import nearest_join, nearest_shipped
+from factmine.operators.joins import closest, nearest_join, nearest_shipped
 
 
 def test_grid_and_shipped_paths_agree(spark):
@@ -20,3 +20,14 @@ def test_grid_and_shipped_paths_agree(spark):
          nearest_join(ptf, pdf, ("latitude", "longitude"), ("lat", "lng"), "place_id", ["city"], cell=0.7).collect()}
     assert a == b and len(a) == 201
     assert a[(places[5][1], places[5][2])] == (5, 0.0)
+
+
+def test_closest_place_skips_none_that_matters():
+    rng = np.random.default_rng(4)
+    x, y = rng.integers(0, 60, (2, 3000)).astype(float)  # whole numbers give many ties
+    qx, qy = rng.integers(0, 60, (2, 500)).astype(float)
+    x[7], qx[3] = np.nan, 1e9
+    best, dist = closest(x, y, qx, qy)
+    d = np.sqrt((x[:, None] - qx) ** 2 + (y[:, None] - qy) ** 2)
+    assert (best == d.argmin(axis=1)).all()
+    np.testing.assert_array_equal(dist, d[np.arange(len(x)), best])
