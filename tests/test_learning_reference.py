@@ -122,3 +122,12 @@ def test_classifiers_beat_the_majority_class(spark, sf, job):
         if "prob_strong" in part:
             assert part.prob_strong.between(0, 1).all()
             assert ((part.prob_strong > 0.5).astype(int) == part.predicted).all()
+
+
+def test_silhouette_takes_labels_of_any_type(spark):
+    points = [0.0, 1.0, 5.0, 6.0, 9.0]
+    labels = [("a", 1), ("a", 1), ("a", 2), ("a", 2), ("b", 1)]
+    rows = spark.createDataFrame([(i, [x], y) for i, (x, y) in enumerate(zip(points, labels))],
+                                 "id long, v array<double>, label struct<name: string, part: int>")
+    found = {r.id: r.s for r in silhouette(rows, "id", "v", "label", block_rows=2).collect()}
+    assert found == pytest.approx({0: 4.5 / 5.5, 1: 3.5 / 4.5, 2: 3 / 4, 3: 2 / 3, 4: 0.0})
