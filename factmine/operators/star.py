@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from factmine.operators.joins import attach_key, checked_broadcast
 from factmine.operators.ordering import dense_index
+from factmine.session import ensure_checkpoint_dir
 
 
 def latest_version(df: DataFrame, key: str, version: str) -> DataFrame:
@@ -27,7 +28,8 @@ def build_dimension(df: DataFrame, cols: list[str], key: str, order: str) -> Dat
     First appearance is the smallest ``order`` value of the combination (``order`` must be
     unique per row). Null is an ordinary member, equal to null.
     """
-    firsts = df.groupBy(*cols).agg(F.min(order).alias("_first"))
+    ensure_checkpoint_dir(df.sparkSession)
+    firsts = df.groupBy(*cols).agg(F.min(order).alias("_first")).checkpoint()  # numbering reads it several times
     return dense_index(firsts, ["_first"], key).select(key, *cols)
 
 

@@ -1,8 +1,10 @@
-"""The nearest-place search: the shipped-table path and the grid-join path agree, ties to the smaller id."""
+"""The nearest-place search: shipping the table and searching tiles agree, ties to the smaller id; keys of dimensions."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from factmine.operators.joins import closest, nearest_join, nearest_shipped
+from factmine.operators.star import build_dimension
 
 
 def test_grid_and_shipped_paths_agree(spark):
@@ -31,3 +33,16 @@ def test_closest_place_skips_none_that_matters():
     d = np.sqrt((x[:, None] - qx) ** 2 + (y[:, None] - qy) ** 2)
     assert (best == d.argmin(axis=1)).all()
     np.testing.assert_array_equal(dist, d[np.arange(len(x)), best])
+
+
+def test_dimension_reads_its_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def see(x):
+        seen.add(1)
+        return x
+
+    rows = spark.range(100).select(see("id").alias("first"), (F.col("id") % 7).alias("kind"))
+    assert [r.kind for r in build_dimension(rows, ["kind"], "key", "first").orderBy("key").collect()] == list(range(7))
+    assert seen.value == 100
