@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -136,13 +137,14 @@ class PageTree(HTMLParser):
                 up[k] += own[k]
         whole, rows = max(1, totals[0][0]), []
         before = 0
+        kinds = [Counter(self.nodes[c].tag for c in node.children) for node in self.nodes]
         above: list[set[int]] = []  # families of tags and, after those, of words among a node's ancestors
         for i, node in enumerate(self.nodes):
             up = self.nodes[node.parent]
             above.append(above[node.parent] | {_TAG.get(up.tag, -1)} | {len(TAG_FAMILIES) + w for w in up.words} if i else set())
             chars, linked, stops, inside = totals[i]
             siblings = self.nodes[node.parent].children if i else [0]
-            alike = sum(self.nodes[s].tag == node.tag for s in siblings) if len(siblings) < 50 else len(siblings)
+            alike = kinds[node.parent][node.tag] if i else 1
             rows.append([math.log1p(chars), math.log1p(node.own), chars / inside, linked / max(1, chars), 100 * stops / max(1, chars),
                          chars / whole, before / whole, min(node.depth, 20), math.log1p(len(siblings)), alike / len(siblings),
                          *(float(_TAG.get(node.tag) == k) for k in range(len(TAG_FAMILIES))),

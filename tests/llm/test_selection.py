@@ -32,6 +32,14 @@ def test_page_model_on_pages_it_has_not_seen():
     assert wrong <= 12
 
 
+def test_long_lists_are_judged_like_short_ones():
+    """The share of siblings with the same tag is counted however many siblings there are."""
+    for n in (10, 48, 49, 500):
+        tree = PageTree("<div>" + "<p>a</p>" * n + "<h2>b</h2></div>")
+        alike = {node.tag: row[9] for node, row in zip(tree.nodes, tree.features())}
+        assert alike["h2"] == 1 / (n + 1) and alike["p"] == n / (n + 1)
+
+
 def test_a_rejected_element_keeps_no_part():
     assert choose_nodes([-1, 0, 1, 1, 0], [0.0, -5.0, 2.0, 1.0, 1.0]) == [True, False, False, False, True]
     assert choose_nodes([-1, 0, 1], [0.0, -1.0, 2.0]) == [True, True, True]
