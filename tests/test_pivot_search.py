@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from factmine.operators.neighbours import distance_matrix, near_blocks, nearest, within_radius_counts
+from factmine.operators.neighbours import closest_pairs, distance_matrix, near_blocks, nearest, within, within_radius_counts
 from factmine.plans.learning import dbscan_settings
 from tests.test_learning_reference import _brute_dbscan
 
@@ -64,3 +64,18 @@ def test_all_density_settings_in_one_search(rows, points):
         found[r.setting][r.id] = (r.cluster, r.kind)
     for s, (eps, least) in enumerate(settings):
         assert found[s] == {i: (int(c), kind) for i, (c, kind) in _brute_dbscan(points, eps, least).items()}
+
+
+def test_estimates_decide_as_distances_do():
+    """Whole numbers give many ties and distances equal to the radius; one row is no number, one is far from all."""
+    rng = np.random.default_rng(3)
+    a, b = rng.integers(0, 4, (300, 5)) + 1000.0, rng.integers(0, 4, (400, 5)) + 1000.0
+    a[5], b[7], b[9] = np.nan, np.nan, 1e7
+    for metric in ("euclidean", "manhattan"):
+        d = distance_matrix(a, b, metric)
+        i, j, found = closest_pairs(a, b, 6, np.full(300, 2.0), metric)
+        expected = [(x, y) for x in range(300) for y in np.argsort(d[x], kind="stable")[:6] if d[x, y] <= 2]
+        assert list(zip(i, j)) == expected and (found == d[i, j]).all()
+    d = distance_matrix(a, b)
+    for near, radius in zip(within(a, b, [1.0, 2**0.5, 3.0]), [1.0, 2**0.5, 3.0]):
+        assert (near == (d <= radius)).all()
