@@ -5,7 +5,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from factmine.operators.neighbours import closest_pairs, distance_matrix, near_blocks, nearest, within, within_radius_counts
+from factmine.plans import parameter_search
 from factmine.plans.learning import dbscan_settings
 from tests.test_learning_reference import _brute_dbscan
 
@@ -79,3 +82,21 @@ def test_estimates_decide_as_distances_do():
     d = distance_matrix(a, b)
     for near, radius in zip(within(a, b, [1.0, 2**0.5, 3.0]), [1.0, 2**0.5, 3.0]):
         assert (near == (d <= radius)).all()
+
+
+def test_fold_accuracies_store_counts_only(spark, rows, points, monkeypatch):
+    """The counts equal those of stored neighbours and their votes."""
+    folds = rows.select(F.col("id").alias("rec_id"), F.col("v").alias("z"), (F.col("id") % 3).cast("int").alias("fold"),
+                        (F.xxhash64("id") % 2 == 0).cast("int").alias("target")).cache()
+    blocks = parameter_search.blocks_against_all
+    monkeypatch.setattr(parameter_search, "blocks_against_all", lambda *x: blocks(*x, block_rows=90))
+    monkeypatch.setattr(parameter_search, "nearest", None)
+    got = {tuple(r)[:4]: (r.rows, r.accuracy) for r in parameter_search.fold_accuracies(folds, 7).collect()}
+    truth = folds.select("rec_id", F.col("target").alias("truth"))
+    for metric in ("euclidean", "manhattan"):
+        for fold in range(3):
+            near = nearest(folds.where(F.col("fold") == fold), folds.where(F.col("fold") != fold), "rec_id", "rec_id", "z", 7, carry=["target"], metric=metric)
+            for r in parameter_search.neighbour_votes(near, ["rec_id"]).join(truth, "rec_id").groupBy("k", "weights").agg(
+                    F.count("*").alias("n"), F.avg((F.col("predicted") == F.col("truth")).cast("int")).alias("accuracy")).collect():
+                assert got.pop((r.k, metric, r.weights, fold)) == (r.n, r.accuracy)
+    assert not got
