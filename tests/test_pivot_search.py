@@ -7,6 +7,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from factmine.operators import neighbours
 from factmine.operators.neighbours import closest_pairs, distance_matrix, near_blocks, nearest, within, within_radius_counts
 from factmine.plans import parameter_search
 from factmine.plans.learning import dbscan_settings
@@ -84,6 +85,32 @@ def test_estimates_decide_as_distances_do():
         assert (near == (d <= radius)).all()
 
 
+@pytest.mark.parametrize("far", [1e5, 1e25])
+def test_short_floats_decide_as_distances_do(far):
+    """Hardly any row is far out here, so estimates can be short floats; whole numbers give ties and distances equal to the radius."""
+    rng = np.random.default_rng(8)
+    a, b = rng.integers(0, 4, (300, 5)).astype(float), rng.integers(0, 4, (400, 5)).astype(float)
+    a[:50] += rng.normal(0, 1e-7, (50, 5))
+    a[5], a[6], b[7] = np.nan, far, np.nan
+    d = distance_matrix(a, b)
+    for reach in (2.0, np.inf):
+        i, j, found = closest_pairs(a, b, 6, np.full(300, reach))
+        expected = [(x, y) for x in range(300) for y in np.argsort(d[x], kind="stable")[:6] if d[x, y] <= reach]
+        assert list(zip(i, j)) == expected and (found == d[i, j]).all()
+    for near, radius in zip(within(a, b, [1.0, 2**0.5, 1.0]), [1.0, 2**0.5, 1.0]):
+        assert (near == (d <= radius)).all()
+
+
+def test_only_the_nearest_rows_leave_a_task(rows, points, monkeypatch):
+    """However many blocks a row is compared with, its candidates are not stored block by block."""
+    sent = []
+    blocks = neighbours.blocks_against_all
+    monkeypatch.setattr(neighbours, "blocks_against_all", lambda *x: sent.append(blocks(*x)) or sent[-1])
+    found = nearest(rows, rows, "id", "id", "v", 5, block_rows=30)
+    assert found.count() == sent[0].count() == 5 * len(points)
+    assert found.where("id != neighbour and distance > 0 and rank = 1").count() == 0
+
+
 def test_fold_accuracies_store_counts_only(spark, rows, points, monkeypatch):
     """The counts equal those of stored neighbours and their votes."""
     folds = rows.select(F.col("id").alias("rec_id"), F.col("v").alias("z"), (F.col("id") % 3).cast("int").alias("fold"),
