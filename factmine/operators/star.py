@@ -22,6 +22,10 @@ def latest_version(df: DataFrame, key: str, version: str) -> DataFrame:
     return df.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(version)).alias("_v")).select("_v.*")
 
 
+# A large dimension is numbered in parts of about so many members, which later steps take as they are.
+PART_MEMBERS = 250_000
+
+
 def build_dimension(df: DataFrame, cols: list[str], key: str, order: str) -> DataFrame:
     """Distinct combinations of ``cols`` with dense 0-based keys in order of first appearance.
 
@@ -30,7 +34,7 @@ def build_dimension(df: DataFrame, cols: list[str], key: str, order: str) -> Dat
     """
     ensure_checkpoint_dir(df.sparkSession)
     firsts = df.groupBy(*cols).agg(F.min(order).alias("_first")).checkpoint()  # numbering reads it several times
-    return dense_index(firsts, ["_first"], key).select(key, *cols)
+    return dense_index(firsts, ["_first"], key, rows_per_bucket=PART_MEMBERS).select(key, *cols)
 
 
 def encode_labels(df: DataFrame, col: str, out: str) -> DataFrame:

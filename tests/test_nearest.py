@@ -46,3 +46,20 @@ def test_dimension_reads_its_rows_once(spark):
     rows = spark.range(100).select(see("id").alias("first"), (F.col("id") % 7).alias("kind"))
     assert [r.kind for r in build_dimension(rows, ["kind"], "key", "first").orderBy("key").collect()] == list(range(7))
     assert seen.value == 100
+
+
+def test_points_keep_their_key_in_both_searches(spark):
+    x, y = np.random.default_rng(5).uniform(0, 10, (2, 300))
+    places = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(zip(x[:80], y[:80]))], "place_id long, lat double, lng double")
+    points = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(zip(x, y))] + [(300, None, 1.0)], "key long, latitude double, longitude double")
+    best = np.hypot(x[:, None] - x[:80], y[:, None] - y[:80]).argmin(axis=1)
+    for cell in (None, 2.0):
+        found = nearest_join(points, places, ("latitude", "longitude"), ("lat", "lng"), "place_id", [], cell=cell, keep=["key"])
+        assert {r.key: r.place_id for r in found.collect()} == dict(enumerate(best.tolist()))
+
+
+def test_large_dimension_is_numbered_in_parts(spark, monkeypatch):
+    monkeypatch.setattr("factmine.operators.star.PART_MEMBERS", 100)
+    rows = spark.range(1000).select(F.col("id").alias("first"), (F.col("id") * 7 % 1000).alias("kind"))
+    found = build_dimension(rows, ["kind"], "key", "first").withColumn("part", F.spark_partition_id()).collect()
+    assert [r.kind for r in sorted(found, key=lambda r: r.key)] == [i * 7 % 1000 for i in range(1000)]
